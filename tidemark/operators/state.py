@@ -89,3 +89,45 @@ def compact_versions(versions: DataFrame, key: str) -> DataFrame:
     versions appended later, equals current state of the full log.
     """
     return latest_state(versions, key)
+
+
+def _duck_type(dtype) -> str:
+    name = dtype.simpleString()
+    return {"string": "VARCHAR", "int": "INTEGER", "timestamp": "TIMESTAMPTZ"}.get(name, name.upper())
+
+
+def current_state_sql(spec: TableSpec, extra_filter: str = "") -> str:
+    """Reference SQL (DuckDB) for the current state of one table.
+
+    Typed from the decoded image with DuckDB casts; a row fails typing when
+    a required field is missing or any present field does not cast.
+    """
+    from tidemark.operators.decode import DECODED_MESSAGES_SQL
+
+    typed, checks = [], []
+    for c in spec.columns:
+        raw = f"json_extract_string(image, '$.\"{c.name}\"')"
+        cast = f"TRY_CAST({raw} AS {_duck_type(c.dtype)})"
+        typed.append(f"{cast} AS {c.name}")
+        if c.typing_required:
+            checks.append(f"{raw} IS NOT NULL")
+        checks.append(f"({raw} IS NULL OR {cast} IS NOT NULL)")
+    return f"""
+SELECT {", ".join(typed)}, is_deleted, version, "offset" AS kafka_offset
+FROM ({DECODED_MESSAGES_SQL}) d
+WHERE outcome = 'event' AND source_table = '{spec.name}' AND {" AND ".join(checks)} {extra_filter}
+QUALIFY row_number() OVER (PARTITION BY primary_key ORDER BY version DESC, "offset" DESC) = 1
+"""
+
+
+# Reference SQL (DuckDB) for each table's current state.
+CURRENT_CUSTOMERS_SQL = current_state_sql(spec_of("customers"))
+CURRENT_SELLERS_SQL = current_state_sql(spec_of("sellers"))
+CURRENT_PRODUCTS_SQL = current_state_sql(spec_of("products"))
+CURRENT_INVENTORY_SQL = current_state_sql(spec_of("inventory"))
+CURRENT_ORDERS_SQL = current_state_sql(spec_of("orders"))
+CURRENT_ORDER_ITEMS_SQL = current_state_sql(spec_of("order_items"))
+CURRENT_STOCK_MOVEMENTS_SQL = current_state_sql(spec_of("stock_movements"))
+CURRENT_PAYMENTS_SQL = current_state_sql(spec_of("payments"))
+CURRENT_SHIPMENTS_SQL = current_state_sql(spec_of("shipments"))
+CURRENT_REFUNDS_SQL = current_state_sql(spec_of("refunds"))

@@ -14,14 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators import state as state_sql
 from tidemark.operators.state import live_rows
 from tidemark.specs import MONEY_SUM
 
-ZERO_MONEY = F.lit(0).cast(MONEY_SUM)
+def zero_money():
+    return F.lit(0).cast(MONEY_SUM)
 
 
 def _money_sum(col) -> F.Column:
-    return F.coalesce(F.sum(col).cast(MONEY_SUM), ZERO_MONEY)
+    return F.coalesce(F.sum(col).cast(MONEY_SUM), zero_money())
 
 
 def mart_realtime_inventory(
@@ -105,8 +107,8 @@ def _seller_rows(sellers: DataFrame, per_seller: DataFrame) -> DataFrame:
         "seller_name",
         F.coalesce("total_orders", F.lit(0).cast("bigint")).alias("total_orders"),
         F.coalesce("cancelled_orders", F.lit(0).cast("bigint")).alias("cancelled_orders"),
-        F.coalesce("gross_revenue", ZERO_MONEY).cast(MONEY_SUM).alias("gross_revenue"),
-        F.coalesce("refund_amount", ZERO_MONEY).cast(MONEY_SUM).alias("refund_amount"),
+        F.coalesce("gross_revenue", zero_money()).cast(MONEY_SUM).alias("gross_revenue"),
+        F.coalesce("refund_amount", zero_money()).cast(MONEY_SUM).alias("refund_amount"),
     )
     return out.withColumn("net_revenue", (F.col("gross_revenue") - F.col("refund_amount")).cast(MONEY_SUM))
 
@@ -225,3 +227,85 @@ def mart_executive_overview(
         _money_sum(F.col("refund_amount")).alias("refund_amount"),
         F.coalesce(F.sum("active_sellers"), F.lit(0)).cast("bigint").alias("active_sellers"),
     )
+
+
+# Reference SQL (DuckDB) for the marts, written from their definitions.
+_S = state_sql
+MART_PAYMENT_MONITORING_SQL = f"""
+SELECT payment_status, count(*) AS payment_count, CAST(COALESCE(sum(amount), 0) AS DECIMAL(22,2)) AS payment_amount,
+       max(updated_at) AS latest_status_update
+FROM ({_S.CURRENT_PAYMENTS_SQL}) p WHERE is_deleted = 0 GROUP BY payment_status
+"""
+
+MART_EXECUTIVE_OVERVIEW_SQL = f"""
+WITH o AS (SELECT * FROM ({_S.CURRENT_ORDERS_SQL}) x WHERE is_deleted = 0),
+     p AS (SELECT * FROM ({_S.CURRENT_PAYMENTS_SQL}) x WHERE is_deleted = 0 AND payment_status = 'SUCCESS'),
+     r AS (SELECT * FROM ({_S.CURRENT_REFUNDS_SQL}) x WHERE is_deleted = 0 AND refund_status = 'COMPLETED'),
+     s AS (SELECT * FROM ({_S.CURRENT_SELLERS_SQL}) x WHERE is_deleted = 0 AND deleted_at IS NULL AND status = 'ACTIVE')
+SELECT
+    (SELECT count(DISTINCT order_id) FROM o) AS total_orders,
+    (SELECT count(DISTINCT order_id) FROM o WHERE order_status = 'CANCELLED') AS cancelled_orders,
+    (SELECT count(DISTINCT payment_id) FROM p) AS successful_payments,
+    CAST((SELECT COALESCE(sum(amount), 0) FROM p WHERE order_id IN
+        (SELECT order_id FROM o WHERE order_status <> 'CANCELLED')) AS DECIMAL(22,2)) AS gmv,
+    CAST((SELECT COALESCE(sum(refund_amount), 0) FROM r) AS DECIMAL(22,2)) AS refund_amount,
+    (SELECT count(DISTINCT seller_id) FROM s) AS active_sellers
+"""
+
+MART_SELLER_PERFORMANCE_SQL = f"""
+WITH s AS (SELECT * FROM ({_S.CURRENT_SELLERS_SQL}) x WHERE is_deleted = 0),
+     o AS (SELECT * FROM ({_S.CURRENT_ORDERS_SQL}) x WHERE is_deleted = 0),
+     p AS (SELECT order_id, sum(amount) AS amt FROM ({_S.CURRENT_PAYMENTS_SQL}) x
+           WHERE is_deleted = 0 AND payment_status = 'SUCCESS' GROUP BY order_id),
+     r AS (SELECT order_id, sum(refund_amount) AS amt FROM ({_S.CURRENT_REFUNDS_SQL}) x
+           WHERE is_deleted = 0 AND refund_status = 'COMPLETED' GROUP BY order_id),
+     per AS (
+        SELECT o.seller_id,
+               count(*) FILTER (WHERE o.order_status <> 'CANCELLED') AS total_orders,
+               count(*) FILTER (WHERE o.order_status = 'CANCELLED') AS cancelled_orders,
+               COALESCE(sum(p.amt) FILTER (WHERE o.order_status <> 'CANCELLED'), 0) AS gross,
+               COALESCE(sum(r.amt), 0) AS refunds
+        FROM o LEFT JOIN p ON p.order_id = o.order_id LEFT JOIN r ON r.order_id = o.order_id
+        GROUP BY o.seller_id)
+SELECT s.seller_id, s.seller_name,
+       COALESCE(per.total_orders, 0) AS total_orders, COALESCE(per.cancelled_orders, 0) AS cancelled_orders,
+       CAST(COALESCE(per.gross, 0) AS DECIMAL(22,2)) AS gross_revenue,
+       CAST(COALESCE(per.refunds, 0) AS DECIMAL(22,2)) AS refund_amount,
+       CAST(COALESCE(per.gross, 0) - COALESCE(per.refunds, 0) AS DECIMAL(22,2)) AS net_revenue
+FROM s LEFT JOIN per ON per.seller_id = s.seller_id
+"""
+
+MART_SELLER_PERFORMANCE_LITERAL_SQL = f"""
+WITH s AS (SELECT * FROM ({_S.CURRENT_SELLERS_SQL}) x WHERE is_deleted = 0),
+     o AS (SELECT * FROM ({_S.CURRENT_ORDERS_SQL}) x WHERE is_deleted = 0),
+     p AS (SELECT * FROM ({_S.CURRENT_PAYMENTS_SQL}) x WHERE is_deleted = 0),
+     r AS (SELECT * FROM ({_S.CURRENT_REFUNDS_SQL}) x WHERE is_deleted = 0),
+     combos AS (
+        SELECT s.seller_id, s.seller_name, COALESCE(o.order_status, '') AS st,
+               p.payment_status, p.amount, r.refund_status, r.refund_amount
+        FROM s LEFT JOIN o ON o.seller_id = s.seller_id
+               LEFT JOIN p ON p.order_id = o.order_id
+               LEFT JOIN r ON r.order_id = o.order_id)
+SELECT seller_id, seller_name,
+       count(*) FILTER (WHERE st <> 'CANCELLED') AS total_orders,
+       count(*) FILTER (WHERE st = 'CANCELLED') AS cancelled_orders,
+       CAST(COALESCE(sum(amount) FILTER (WHERE payment_status = 'SUCCESS' AND st <> 'CANCELLED'), 0) AS DECIMAL(22,2))
+           AS gross_revenue,
+       CAST(COALESCE(sum(refund_amount) FILTER (WHERE refund_status = 'COMPLETED'), 0) AS DECIMAL(22,2))
+           AS refund_amount,
+       CAST(COALESCE(sum(amount) FILTER (WHERE payment_status = 'SUCCESS' AND st <> 'CANCELLED'), 0)
+            - COALESCE(sum(refund_amount) FILTER (WHERE refund_status = 'COMPLETED'), 0) AS DECIMAL(22,2))
+           AS net_revenue
+FROM combos GROUP BY seller_id, seller_name
+"""
+
+MART_REALTIME_INVENTORY_SQL = f"""
+SELECT i.product_id, p.seller_id, s.seller_name, p.sku, p.product_name, p.category,
+       i.quantity_on_hand, i.reserved_quantity, i.low_stock_threshold,
+       i.quantity_on_hand <= i.low_stock_threshold AS is_low_stock, i.quantity_on_hand = 0 AS is_out_of_stock,
+       i.updated_at
+FROM ({_S.CURRENT_INVENTORY_SQL}) i
+LEFT JOIN ({_S.CURRENT_PRODUCTS_SQL}) p ON p.product_id = i.product_id
+LEFT JOIN ({_S.CURRENT_SELLERS_SQL}) s ON s.seller_id = p.seller_id
+WHERE i.is_deleted = 0 AND (p.product_id IS NULL OR (p.is_deleted = 0 AND p.deleted_at IS NULL))
+"""

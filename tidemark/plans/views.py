@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tidemark.operators import state
 from tidemark.operators.state import live_rows
 
 DIM_SELLERS_COLUMNS = ["seller_id", "seller_name", "status", "created_at", "updated_at"]
@@ -59,3 +60,17 @@ def fact_inventory_movements(stock_movements: DataFrame) -> DataFrame:
 def fact_refunds(refunds: DataFrame) -> DataFrame:
     """Refunds not physically deleted."""
     return live_rows(refunds).select(*FACT_REFUNDS_COLUMNS)
+
+
+def _view_sql(state_sql: str, columns: list[str], soft_delete: bool) -> str:
+    extra = " AND deleted_at IS NULL" if soft_delete else ""
+    return f"SELECT {', '.join(columns)} FROM ({state_sql}) s WHERE is_deleted = 0{extra}"
+
+
+# Reference SQL (DuckDB) for the dimensions and facts.
+DIM_SELLERS_SQL = _view_sql(state.CURRENT_SELLERS_SQL, DIM_SELLERS_COLUMNS, True)
+DIM_PRODUCTS_SQL = _view_sql(state.CURRENT_PRODUCTS_SQL, DIM_PRODUCTS_COLUMNS, True)
+FACT_ORDERS_SQL = _view_sql(state.CURRENT_ORDERS_SQL, FACT_ORDERS_COLUMNS, True)
+FACT_PAYMENTS_SQL = _view_sql(state.CURRENT_PAYMENTS_SQL, FACT_PAYMENTS_COLUMNS, False)
+FACT_INVENTORY_MOVEMENTS_SQL = _view_sql(state.CURRENT_STOCK_MOVEMENTS_SQL, FACT_MOVEMENTS_COLUMNS, False)
+FACT_REFUNDS_SQL = _view_sql(state.CURRENT_REFUNDS_SQL, FACT_REFUNDS_COLUMNS, False)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -314,8 +315,11 @@ def quality_summary(spark, data_dir):
 def ingest_batch(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     """Decode all captured records once and write every log under a fresh root."""
     root = root or session.fresh_root(spark, "ingest")
-    typed = typed_records(spark, data_dir)
-    changelog.write_batch(typed, root, 0, session.run_clock())
+    typed = typed_records(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        changelog.write_batch(typed, root, 0, session.run_clock())
+    finally:
+        typed.unpersist()
     return root
 
 
