@@ -41,3 +41,15 @@ def typing_error(image: Column, spec: TableSpec) -> Column:
         )
     # concat_ws skips NULLs; an empty result means no problem.
     return F.nullif(F.concat_ws("; ", *problems), F.lit(""))
+
+
+def types_cleanly(image: Column, spec: TableSpec) -> Column:
+    """True when the image passes typing (the cheap form of ``typing_error``)."""
+    ok = None
+    for c in spec.columns:
+        raw = member(image, c.name)
+        cond = raw.isNull() | raw.try_cast(c.dtype).isNotNull()
+        if c.typing_required:
+            cond = raw.isNotNull() & raw.try_cast(c.dtype).isNotNull()
+        ok = cond if ok is None else ok & cond
+    return ok

@@ -18,10 +18,16 @@ from tidemark.specs import TABLES
 DECODE_STAGE, TYPING_STAGE = "decode", "typing"
 
 
-def with_typing_errors(decoded: DataFrame) -> DataFrame:
-    """Add ``typing_error`` for events (against their table's spec), NULL otherwise."""
+def with_typing_errors(decoded: DataFrame, tables: list[str] | None = None) -> DataFrame:
+    """Add ``typing_error`` for events (against their table's spec), NULL otherwise.
+
+    With ``tables`` given, only those tables' rules are built; events of
+    other tables get no typing error.
+    """
     expr = None
     for name, spec in TABLES.items():
+        if tables is not None and name not in tables:
+            continue
         cond = (F.col("outcome") == EVENT) & (F.col("source_table") == name)
         err = typing_error(F.col("image"), spec)
         expr = F.when(cond, err) if expr is None else expr.when(cond, err)

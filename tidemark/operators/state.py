@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.typing import typed_columns, typing_error
+from tidemark.functions.typing import typed_columns, types_cleanly, typing_error
 from tidemark.operators.decode import decode_events
 from tidemark.specs import TableSpec, spec as spec_of
 
@@ -67,12 +67,48 @@ def current_from_events(events: DataFrame, table: str) -> DataFrame:
 
 def current_table(messages: DataFrame, table: str) -> DataFrame:
     """Current state of one captured table, straight from raw change messages."""
-    return current_from_events(decode_events(messages, [table]), table)
+    return current_state(messages, [table])[table]
 
 
 def current_state(messages: DataFrame, tables: list[str]) -> dict[str, DataFrame]:
-    """Current state of several tables: table name -> latest rows (deletes included)."""
-    return {t: current_table(messages, t) for t in tables}
+    """Current state of several tables: table name -> latest rows (deletes included).
+
+    All tables share one scan, one decode and one top-1-per-key shuffle: the
+    winner is chosen per (table, key) over events that pass their own
+    table's typing, and each table's rows are then typed from the winning
+    image.  The (table, key) pair is materialised as one column so that the
+    per-table filters stay above the shuffle, whose output every table's
+    branch reuses.
+    """
+    tables = list(dict.fromkeys(tables))
+    passes = None
+    for t in tables:
+        cond = F.col("source_table") == t
+        ok = types_cleanly(F.col("image"), spec_of(t))
+        passes = F.when(cond, ok) if passes is None else passes.when(cond, ok)
+    events = decode_events(messages, tables).where(passes)
+    keyed = events.select(
+        F.concat_ws("/", "source_table", "primary_key").alias("_row_key"),
+        "source_table",
+        "image",
+        F.col("is_deleted").cast("int").alias("is_deleted"),
+        F.col("version").cast("bigint").alias("version"),
+        F.col("offset").cast("bigint").alias("kafka_offset"),
+    )
+    # is_deleted as a last, never-deciding sort key keeps it in every
+    # branch's shuffle output, so column pruning cannot make the branches'
+    # exchanges differ and all of them reuse one shuffle.
+    w = Window.partitionBy("_row_key").orderBy(
+        F.col("version").desc(), F.col("kafka_offset").desc(), F.col("is_deleted").desc()
+    )
+    winners = keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    out = {}
+    for t in tables:
+        s = spec_of(t)
+        out[t] = winners.where(F.col("source_table") == t).select(
+            *typed_columns(F.col("image"), s), "is_deleted", "version", "kafka_offset"
+        )
+    return out
 
 
 def state_as_of(messages: DataFrame, table: str, as_of_ms: int) -> DataFrame:

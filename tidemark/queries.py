@@ -38,7 +38,9 @@ CHANGE_FILES = "change_messages*.parquet"
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msgs.load_messages(spark, f"{data_dir}/change_messages.parquet")
+    return msgs.load_messages(
+        spark, f"{data_dir}/change_messages.parquet", min_partitions=spark.sparkContext.defaultParallelism
+    )
 
 
 def extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,8 +52,7 @@ def events(spark: SparkSession, data_dir: str, tables: list[str] | None = None)
 
 
 def state(spark: SparkSession, data_dir: str, tables: list[str]) -> dict[str, DataFrame]:
-    m = messages(spark, data_dir)
-    return {t: st.current_table(m, t) for t in tables}
+    return st.current_state(messages(spark, data_dir), tables)
 
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:

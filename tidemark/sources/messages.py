@@ -25,13 +25,21 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 POSITION = ["topic", "partition", "offset"]
 
 
-def load_messages(spark: SparkSession, path: str) -> DataFrame:
+def load_messages(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """All dumped records as stored, repeated deliveries included.
 
     Consumers that resolve state by key absorb repeated records themselves,
     so they read this form and avoid a shuffle of the full payloads.
+
+    Decoding is CPU-bound, so when the files yield fewer read splits than
+    ``min_partitions`` (few or coarse Parquet row groups) the records are
+    spread round-robin first; large inputs already split finer than the
+    cluster's cores and are read as they are.
     """
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
 
 
 def stream_messages(
