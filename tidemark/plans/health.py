@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators import decode as decode_sql
+from tidemark.plans import views
 from tidemark.specs import MONEY_SUM
 from tidemark.sources.messages import POSITION
 
@@ -158,3 +160,39 @@ def ingest_latency_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFr
             F.col("q")[2].cast("bigint").alias("p99_ms"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the health figures with fixed results.
+_EVENTS = f"(SELECT * FROM ({decode_sql.DECODED_MESSAGES_SQL}) d WHERE outcome = 'event')"
+
+EVENTS_BY_TABLE_SQL = f"SELECT source_table, count(*) AS events FROM {_EVENTS} e GROUP BY source_table"
+
+EVENTS_BY_TABLE_OP_SQL = f"SELECT source_table, op, count(*) AS events FROM {_EVENTS} e GROUP BY source_table, op"
+
+BATCH_VS_CDC_SQL = f"""
+WITH b AS (SELECT count(*) AS n, CAST(COALESCE(sum(order_total), 0) AS DECIMAL(22,2)) AS t FROM order_extract),
+     c AS (SELECT count(*) AS n, CAST(COALESCE(sum(order_total), 0) AS DECIMAL(22,2)) AS t
+           FROM ({views.FACT_ORDERS_SQL}) f)
+SELECT b.n AS batch_orders, b.t AS batch_total, c.n AS cdc_orders, c.t AS cdc_total,
+       c.n - b.n AS orders_diff, CAST(c.t - b.t AS DECIMAL(22,2)) AS total_diff
+FROM b, c
+"""
+
+CONSUMER_LAG_SQL = """
+WITH g AS (SELECT DISTINCT consumer_group, topic, "partition" FROM offset_commits),
+     c AS (
+        SELECT consumer_group, topic, "partition", committed_offset FROM offset_commits
+        WHERE committed_offset IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY consumer_group, topic, "partition"
+                                   ORDER BY captured_at DESC, committed_offset DESC) = 1),
+     h AS (SELECT topic, "partition", max("offset") + 1 AS hw FROM change_messages GROUP BY topic, "partition")
+SELECT g.consumer_group, g.topic, g."partition", COALESCE(c.committed_offset, 0) AS current_offset,
+       COALESCE(h.hw, 0) AS high_watermark, COALESCE(h.hw, 0) - COALESCE(c.committed_offset, 0) AS lag
+FROM g LEFT JOIN c USING (consumer_group, topic, "partition") LEFT JOIN h USING (topic, "partition")
+"""
+
+INGEST_LATENCY_SQL = f"""
+SELECT source_table, min(l) AS min_latency_ms, avg(l) AS avg_latency_ms, max(l) AS max_latency_ms
+FROM (SELECT source_table, epoch_ms("timestamp") - source_ts_ms AS l FROM {_EVENTS} e WHERE source_ts_ms <> 0) x
+GROUP BY source_table
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.envelope import member, parse_object
 from tidemark.operators.state import latest_state, live_rows, typed_versions
 from tidemark.sources.messages import POSITION
+from tidemark.operators import decode as decode_sql
 from tidemark.specs import spec as spec_of
 
 # Versions are source millis * 1e5 + offset term: one bucket = one second of source time.
@@ -265,3 +266,80 @@ def order_reconciliation(order_extract: DataFrame, cdc_orders_as_of: DataFrame)
             F.col("cdc_order_total").cast("decimal(12,2)").alias("cdc_order_total"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the change-log analytics, written from their definitions.
+_EVENTS = f"(SELECT * FROM ({decode_sql.DECODED_MESSAGES_SQL}) d WHERE outcome = 'event')"
+
+CHANGE_HISTORY_SQL = f"""
+SELECT primary_key,
+       CAST(row_number() OVER (PARTITION BY primary_key ORDER BY version, "offset") AS INTEGER) AS seq,
+       version, op,
+       json_extract_string(before_j, '$.payment_status') AS old_value,
+       json_extract_string(after_j, '$.payment_status') AS new_value,
+       "offset" AS kafka_offset
+FROM {_EVENTS} e WHERE source_table = 'payments'
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH e AS (SELECT source_table, primary_key, version, "timestamp" AS ts FROM {_EVENTS} x)
+SELECT source_table, count(*) AS events,
+       count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM e n WHERE n.source_table = e.source_table AND n.primary_key = e.primary_key
+             AND n.version > e.version AND n.ts < e.ts)) AS late_events
+FROM e GROUP BY source_table
+"""
+
+REDELIVERY_REPORT_SQL = f"""
+SELECT source_table, count(*) AS events, count(DISTINCT (topic, value)) AS distinct_payloads,
+       count(*) - count(DISTINCT (topic, value)) AS redelivered
+FROM {_EVENTS} e GROUP BY source_table
+"""
+
+PAYMENT_STATUS_TRANSITIONS_SQL = f"""
+SELECT from_status, to_status, count(*) AS transitions FROM (
+    SELECT DISTINCT primary_key, source_ts_ms,
+           json_extract_string(before_j, '$.payment_status') AS from_status,
+           json_extract_string(after_j, '$.payment_status') AS to_status
+    FROM {_EVENTS} e WHERE source_table = 'payments' AND op = 'u') t
+WHERE from_status IS NOT NULL AND to_status IS NOT NULL AND from_status <> to_status
+GROUP BY from_status, to_status
+"""
+
+ORDER_LIFECYCLE_DURATIONS_SQL = f"""
+WITH e AS (SELECT primary_key, source_ts_ms, json_extract_string(after_j, '$.order_status') AS st
+           FROM {_EVENTS} x WHERE source_table = 'orders'),
+     o AS (SELECT primary_key, min(source_ts_ms) AS c,
+                  min(source_ts_ms) FILTER (WHERE st = 'PAID') AS p,
+                  min(source_ts_ms) FILTER (WHERE st = 'SHIPPED') AS s,
+                  min(source_ts_ms) FILTER (WHERE st = 'DELIVERED') AS d
+           FROM e GROUP BY primary_key)
+SELECT primary_key AS order_id, (p - c) / 60000.0 AS minutes_to_paid, (s - c) / 60000.0 AS minutes_to_shipped,
+       (d - c) / 60000.0 AS minutes_to_delivered
+FROM o
+"""
+
+DAILY_ORDER_ACTIVITY_SQL = f"""
+WITH e AS (
+    SELECT source_table, primary_key, op,
+           CAST(to_timestamp(source_ts_ms / 1000.0) AT TIME ZONE 'UTC' AS DATE) AS day,
+           json_extract_string(before_j, '$.' || CASE source_table WHEN 'orders' THEN 'order_status'
+               WHEN 'payments' THEN 'payment_status' ELSE 'refund_status' END) AS old_s,
+           json_extract_string(after_j, '$.' || CASE source_table WHEN 'orders' THEN 'order_status'
+               WHEN 'payments' THEN 'payment_status' ELSE 'refund_status' END) AS new_s
+    FROM {_EVENTS} x WHERE source_table IN ('orders', 'payments', 'refunds')),
+f AS (
+    SELECT day,
+        CASE WHEN source_table = 'orders' AND op = 'c' THEN primary_key END AS n,
+        CASE WHEN source_table = 'payments' AND new_s = 'SUCCESS' AND (old_s IS NULL OR old_s <> 'SUCCESS')
+             THEN primary_key END AS p,
+        CASE WHEN source_table = 'orders' AND new_s = 'CANCELLED' AND (old_s IS NULL OR old_s <> 'CANCELLED')
+             THEN primary_key END AS c,
+        CASE WHEN source_table = 'refunds' AND new_s = 'COMPLETED' AND (old_s IS NULL OR old_s <> 'COMPLETED')
+             THEN primary_key END AS r
+    FROM e)
+SELECT day, count(DISTINCT n) AS new_orders, count(DISTINCT p) AS payments_succeeded,
+       count(DISTINCT c) AS cancellations, count(DISTINCT r) AS refunds_completed
+FROM f WHERE n IS NOT NULL OR p IS NOT NULL OR c IS NOT NULL OR r IS NOT NULL
+GROUP BY day
+"""

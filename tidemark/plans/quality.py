@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators import state as state_sql
 from tidemark.operators.state import live_rows
 from tidemark.specs import FOREIGN_KEYS, TABLES, UNIQUE_CONSTRAINTS
 
@@ -240,3 +241,96 @@ def quality_summary(results: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("results"),
         F.coalesce(F.sum("failed_count"), F.lit(0)).cast("bigint").alias("failed_total"),
     )
+
+
+# Reference SQL (DuckDB) for the checks and audits, written from their definitions.
+def _check_sql(name: str, count_sql: str) -> str:
+    return f"""
+SELECT '{name}' AS check_name, failed_count, CASE WHEN failed_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM ({count_sql}) c
+"""
+
+
+ORDERS_NON_NEGATIVE_TOTAL_SQL = _check_sql(
+    "orders_non_negative_total",
+    f"SELECT count(*) FILTER (WHERE order_total < 0) AS failed_count FROM ({state_sql.CURRENT_ORDERS_SQL}) o",
+)
+INVENTORY_NON_NEGATIVE_SQL = _check_sql(
+    "inventory_non_negative",
+    f"SELECT count(*) FILTER (WHERE quantity_on_hand < 0) AS failed_count FROM ({state_sql.CURRENT_INVENTORY_SQL}) i",
+)
+SUCCESSFUL_PAYMENT_HAS_PAID_AT_SQL = _check_sql(
+    "successful_payment_has_paid_at",
+    f"""SELECT count(*) FILTER (WHERE payment_status = 'SUCCESS' AND paid_at IS NULL) AS failed_count
+        FROM ({state_sql.CURRENT_PAYMENTS_SQL}) p""",
+)
+STOCK_MOVEMENT_NON_ZERO_SQL = _check_sql(
+    "stock_movement_non_zero",
+    f"""SELECT count(*) FILTER (WHERE quantity_delta = 0) AS failed_count
+        FROM ({state_sql.CURRENT_STOCK_MOVEMENTS_SQL}) m""",
+)
+CANCELLED_ORDERS_EXCLUDED_FROM_REVENUE_SQL = _check_sql(
+    "cancelled_orders_excluded_from_revenue",
+    f"""SELECT count(*) AS failed_count
+        FROM ({state_sql.CURRENT_ORDERS_SQL}) o JOIN ({state_sql.CURRENT_PAYMENTS_SQL}) p ON p.order_id = o.order_id
+        WHERE o.order_status = 'CANCELLED' AND p.payment_status = 'SUCCESS'""",
+)
+
+
+def _live(table: str) -> str:
+    return f"(SELECT * FROM ({state_sql.current_state_sql(TABLES[table])}) x WHERE is_deleted = 0)"
+
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c.name}' AS column_name, count(*) FILTER (WHERE {c.name} IS NULL) AS null_count "
+    f"FROM {_live(t)} l"
+    for t, spec in TABLES.items()
+    for c in spec.columns
+    if c.source_required
+)
+
+
+def _violation_sql(col: str, spec) -> str:
+    if col in spec.domains:
+        values = ", ".join(f"'{v}'" for v in spec.domains[col])
+        return f"{col} IS NOT NULL AND {col} NOT IN ({values})"
+    op, bound = spec.bounds[col]
+    broken = {">=": "<", ">": "<=", "<>": "="}[op]
+    return f"{col} IS NOT NULL AND {col} {broken} {bound}"
+
+
+CHECK_DOMAINS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{col}' AS column_name, "
+    f"count(*) FILTER (WHERE {_violation_sql(col, spec)}) AS violations FROM {_live(t)} l"
+    for t, spec in TABLES.items()
+    for col in list(spec.domains) + list(spec.bounds)
+)
+
+CHECK_UNIQUE_SQL = f"""
+SELECT 'customers.email' AS check_name, email AS value, count(*) AS rows
+FROM {_live("customers")} c WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+UNION ALL
+SELECT 'products.seller_sku', seller_id || '|' || sku, count(*)
+FROM {_live("products")} p WHERE seller_id IS NOT NULL AND sku IS NOT NULL GROUP BY seller_id, sku HAVING count(*) > 1
+UNION ALL
+SELECT 'inventory.product_id', product_id, count(*)
+FROM {_live("inventory")} i WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1
+"""
+
+CHECK_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS child_table, '{col}' AS child_column, '{parent}' AS parent_table, count(*) AS orphans "
+    f"FROM {_live(child)} c WHERE c.{col} IS NOT NULL AND c.{col} NOT IN "
+    f"(SELECT {TABLES[parent].key} FROM {_live(parent)} p)"
+    for child, col, parent in FOREIGN_KEYS
+)
+
+QUALITY_FAILURE_COUNT_SQL = "SELECT count(*) FILTER (WHERE status = 'FAIL') AS failures FROM check_history"
+
+RECENT_QUALITY_RESULTS_SQL = """
+SELECT checked_at, check_name, check_level, severity, status, failed_count, details
+FROM check_history ORDER BY checked_at DESC, check_name LIMIT 50
+"""
+
+QUALITY_SUMMARY_SQL = """
+SELECT status, count(*) AS results, COALESCE(sum(failed_count), 0) AS failed_total FROM check_history GROUP BY status
+"""

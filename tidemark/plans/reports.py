@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators import state
+from tidemark.plans import marts, views
 from tidemark.specs import MONEY_SUM
 
 
@@ -126,3 +128,56 @@ def recent_payments(fact_payments: DataFrame, n: int = 30) -> DataFrame:
             "payment_id", "order_id", "payment_status", "payment_method", "amount", "paid_at", "failed_at", "updated_at"
         )
     )
+
+
+# Reference SQL (DuckDB) for the reports, written from their definitions.
+RECENT_ORDERS_SQL = f"""
+SELECT order_id, order_status, order_total, currency, created_at, updated_at
+FROM ({views.FACT_ORDERS_SQL}) f ORDER BY updated_at DESC NULLS LAST, order_id LIMIT 20
+"""
+
+CURRENT_ORDER_COUNT_SQL = f"SELECT count(*) AS orders FROM ({views.FACT_ORDERS_SQL}) f"
+
+STOCK_ALERT_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE is_low_stock) AS low_stock_count,
+       count(*) FILTER (WHERE is_out_of_stock) AS out_of_stock_count
+FROM ({marts.MART_REALTIME_INVENTORY_SQL}) m
+"""
+
+INVENTORY_BY_PRODUCT_SQL = f"""
+SELECT product_id, seller_name, sku, product_name, category, quantity_on_hand, low_stock_threshold, is_low_stock
+FROM ({marts.MART_REALTIME_INVENTORY_SQL}) m
+ORDER BY is_low_stock DESC, quantity_on_hand, product_id NULLS LAST
+"""
+
+STOCK_MOVEMENT_AUDIT_SQL = f"""
+SELECT m.movement_id, m.created_at, p.product_name, m.movement_type, m.quantity_delta, m.reason, m.order_id
+FROM ({views.FACT_INVENTORY_MOVEMENTS_SQL}) m LEFT JOIN ({views.DIM_PRODUCTS_SQL}) p ON p.product_id = m.product_id
+ORDER BY m.created_at DESC NULLS LAST, m.movement_id LIMIT 50
+"""
+
+SELLER_LEADERBOARD_SQL = f"""
+SELECT seller_name, total_orders, cancelled_orders, gross_revenue, refund_amount, net_revenue
+FROM ({marts.MART_SELLER_PERFORMANCE_SQL}) s ORDER BY net_revenue DESC, seller_name, seller_id
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT COALESCE(p.product_name, 'Unknown product') AS product_name,
+       COALESCE(p.category, 'Unknown category') AS category,
+       COALESCE(s.seller_name, 'Unknown seller') AS seller_name,
+       sum(i.quantity) AS units_sold, CAST(COALESCE(sum(i.line_total), 0) AS DECIMAL(22,2)) AS ordered_amount
+FROM ({state.CURRENT_ORDER_ITEMS_SQL}) i
+LEFT JOIN ({views.DIM_PRODUCTS_SQL}) p ON p.product_id = i.product_id
+LEFT JOIN ({views.DIM_SELLERS_SQL}) s ON s.seller_id = p.seller_id
+WHERE i.is_deleted = 0
+GROUP BY 1, 2, 3
+ORDER BY units_sold DESC, ordered_amount DESC, product_name, category, seller_name
+LIMIT 20
+"""
+
+PAYMENT_STATUS_REPORT_SQL = f"SELECT * FROM ({marts.MART_PAYMENT_MONITORING_SQL}) m ORDER BY payment_status"
+
+RECENT_PAYMENTS_SQL = f"""
+SELECT payment_id, order_id, payment_status, payment_method, amount, paid_at, failed_at, updated_at
+FROM ({views.FACT_PAYMENTS_SQL}) f ORDER BY updated_at DESC NULLS LAST, payment_id LIMIT 30
+"""
