@@ -27,20 +27,24 @@ def typed_columns(image: Column, spec: TableSpec) -> list[Column]:
 
 
 def typing_error(image: Column, spec: TableSpec) -> Column:
-    """NULL when the image types cleanly, else a readable reason."""
-    problems = []
+    """NULL when the image types cleanly, else the first problem found.
+
+    One compact ``CASE`` per table keeps the expression small enough for
+    whole-stage code generation even when all tables are checked at once.
+    """
+    expr = None
     for c in spec.columns:
         raw = member(image, c.name)
+        checks = []
         if c.typing_required:
-            problems.append(F.when(raw.isNull(), F.lit(f"{c.name} is null or missing")))
-        problems.append(
-            F.when(
-                raw.isNotNull() & raw.try_cast(c.dtype).isNull(),
-                F.concat(F.lit(f"{c.name} does not convert to {c.dtype.simpleString()}: "), F.substring(raw, 1, 80)),
-            )
+            checks.append((raw.isNull(), f"{spec.name}.{c.name} is null or missing"))
+        checks.append(
+            (raw.isNotNull() & raw.try_cast(c.dtype).isNull(),
+             f"{spec.name}.{c.name} does not convert to {c.dtype.simpleString()}")
         )
-    # concat_ws skips NULLs; an empty result means no problem.
-    return F.nullif(F.concat_ws("; ", *problems), F.lit(""))
+        for cond, msg in checks:
+            expr = F.when(cond, F.lit(msg)) if expr is None else expr.when(cond, F.lit(msg))
+    return expr
 
 
 def types_cleanly(image: Column, spec: TableSpec) -> Column:

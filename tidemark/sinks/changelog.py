@@ -148,31 +148,48 @@ def dead_letter_rows(typed: DataFrame) -> DataFrame:
     return failures(typed)
 
 
-def write_batch(typed: DataFrame, root: str, batch_id: int, clock, tables: list[str] | None = None) -> None:
+def write_batch(
+    typed: DataFrame, root: str, batch_id: int, clock, tables: list[str] | None = None, parallel_writes: int = 4
+) -> None:
     """Write one ingest batch of decoded, typed records to every dataset.
 
-    ``typed`` must already be one row per message position.  Each dataset's
-    ``batch_id`` directory is overwritten, which makes a retried batch
-    idempotent.
+    ``typed`` must already be one row per message position (and should be
+    persisted: every dataset reads it).  Each dataset's ``batch_id``
+    directory is overwritten, which makes a retried batch idempotent.  The
+    datasets are written as concurrent Spark jobs.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     part = f"batch_id={batch_id}"
-    (
-        raw_log_rows(typed, clock)
-        .withColumn("ingest_month", F.date_format("ingested_at", "yyyyMM"))
-        .sortWithinPartitions("source_table", "primary_key", "version")
-        .write.mode("overwrite")
-        .partitionBy("ingest_month")
-        .parquet(f"{root}/raw_log/{part}")
-    )
-    for name in tables or list(TABLES):
+
+    def raw():
+        (
+            raw_log_rows(typed, clock)
+            .withColumn("ingest_month", F.date_format("ingested_at", "yyyyMM"))
+            .sortWithinPartitions("source_table", "primary_key", "version")
+            .write.mode("overwrite")
+            .partitionBy("ingest_month")
+            .parquet(f"{root}/raw_log/{part}")
+        )
+
+    def versions(name):
         (
             version_rows(typed, TABLES[name], clock)
             .sortWithinPartitions(TABLES[name].key, "version")
             .write.mode("overwrite")
             .parquet(f"{root}/versions/{name}/{part}")
         )
-    event_log_rows(typed, clock).write.mode("overwrite").parquet(f"{root}/event_log/{part}")
-    dead_letter_rows(typed).write.mode("overwrite").parquet(f"{root}/dead_letters/{part}")
+
+    def events():
+        event_log_rows(typed, clock).write.mode("overwrite").parquet(f"{root}/event_log/{part}")
+
+    def dead():
+        dead_letter_rows(typed).write.mode("overwrite").parquet(f"{root}/dead_letters/{part}")
+
+    tasks = [raw, events, dead] + [lambda n=name: versions(n) for name in (tables or list(TABLES))]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
