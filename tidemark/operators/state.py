@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.typing import typed_columns, types_cleanly, typing_error
 from tidemark.operators.decode import decode_events
-from tidemark.specs import TableSpec, spec as spec_of
+from tidemark.specs import KEY_COLUMNS, TableSpec, spec as spec_of
 
 
 def with_typing(events: DataFrame, spec: TableSpec) -> DataFrame:
@@ -132,8 +132,8 @@ def _duck_type(dtype) -> str:
     return {"string": "VARCHAR", "int": "INTEGER", "timestamp": "TIMESTAMPTZ"}.get(name, name.upper())
 
 
-def current_state_sql(spec: TableSpec, extra_filter: str = "") -> str:
-    """Reference SQL (DuckDB) for the current state of one table.
+def typed_events_sql(spec: TableSpec, extra_filter: str = "") -> str:
+    """Reference SQL (DuckDB) for the events of one table that pass typing.
 
     Typed from the decoded image with DuckDB casts; a row fails typing when
     a required field is missing or any present field does not cast.
@@ -149,10 +149,19 @@ def current_state_sql(spec: TableSpec, extra_filter: str = "") -> str:
             checks.append(f"{raw} IS NOT NULL")
         checks.append(f"({raw} IS NULL OR {cast} IS NOT NULL)")
     return f"""
-SELECT {", ".join(typed)}, is_deleted, version, "offset" AS kafka_offset
+SELECT {", ".join(typed)}, is_deleted, version, "offset" AS kafka_offset,
+       topic AS kafka_topic, "partition" AS kafka_partition, primary_key, op, source_ts_ms
 FROM ({DECODED_MESSAGES_SQL}) d
 WHERE outcome = 'event' AND source_table = '{spec.name}' AND {" AND ".join(checks)} {extra_filter}
-QUALIFY row_number() OVER (PARTITION BY primary_key ORDER BY version DESC, "offset" DESC) = 1
+"""
+
+
+def current_state_sql(spec: TableSpec, extra_filter: str = "") -> str:
+    """Reference SQL (DuckDB) for the current state of one table."""
+    cols = ", ".join(spec.state_schema.fieldNames())
+    return f"""
+SELECT {cols} FROM ({typed_events_sql(spec, extra_filter)}) t
+QUALIFY row_number() OVER (PARTITION BY primary_key ORDER BY version DESC, kafka_offset DESC) = 1
 """
 
 
@@ -167,3 +176,21 @@ CURRENT_STOCK_MOVEMENTS_SQL = current_state_sql(spec_of("stock_movements"))
 CURRENT_PAYMENTS_SQL = current_state_sql(spec_of("payments"))
 CURRENT_SHIPMENTS_SQL = current_state_sql(spec_of("shipments"))
 CURRENT_REFUNDS_SQL = current_state_sql(spec_of("refunds"))
+
+TYPED_ROWS_SQL = f"""
+SELECT kafka_topic, kafka_partition, kafka_offset, payment_id, order_id, payment_status, payment_method, amount,
+       paid_at, failed_at, created_at, updated_at, is_deleted, version
+FROM ({typed_events_sql(spec_of("payments"))}) t
+"""
+
+VERSION_LOG_SQL = "\nUNION ALL\n".join(
+    f"SELECT kafka_topic, kafka_partition, kafka_offset, '{name}' AS source_table, primary_key, op, is_deleted, version "
+    f"FROM ({typed_events_sql(spec_of(name))}) t{i}"
+    for i, name in enumerate(KEY_COLUMNS)
+)
+
+COMPACT_VERSIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS source_table, {key} AS primary_key, version, kafka_offset, is_deleted "
+    f"FROM ({current_state_sql(spec_of(name))}) c{i}"
+    for i, (name, key) in enumerate(KEY_COLUMNS.items())
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import decode as decode_sql
+from tidemark.operators import state as state_sql
 from tidemark.plans import views
 from tidemark.specs import MONEY_SUM
 from tidemark.sources.messages import POSITION
@@ -196,3 +197,9 @@ SELECT source_table, min(l) AS min_latency_ms, avg(l) AS avg_latency_ms, max(l)
 FROM (SELECT source_table, epoch_ms("timestamp") - source_ts_ms AS l FROM {_EVENTS} e WHERE source_ts_ms <> 0) x
 GROUP BY source_table
 """
+
+FAILED_EVENT_COUNT_SQL = f"""
+SELECT (SELECT count(*) FROM ({decode_sql.DECODED_MESSAGES_SQL}) d WHERE outcome = 'fail')
+     + (SELECT count(*) FROM {_EVENTS} e)
+     - (SELECT count(*) FROM ({state_sql.VERSION_LOG_SQL}) v) AS failed_events
+"""

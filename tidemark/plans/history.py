@@ -17,6 +17,7 @@ from tidemark.functions.envelope import member, parse_object
 from tidemark.operators.state import latest_state, live_rows, typed_versions
 from tidemark.sources.messages import POSITION
 from tidemark.operators import decode as decode_sql
+from tidemark.operators import state as state_sql
 from tidemark.specs import spec as spec_of
 
 # Versions are source millis * 1e5 + offset term: one bucket = one second of source time.
@@ -343,3 +344,21 @@ SELECT day, count(DISTINCT n) AS new_orders, count(DISTINCT p) AS payments_succe
 FROM f WHERE n IS NOT NULL OR p IS NOT NULL OR c IS NOT NULL OR r IS NOT NULL
 GROUP BY day
 """
+
+_AS_OF = "AND source_ts_ms <= (SELECT epoch_ms(max(updated_at)) FROM order_extract)"
+
+ORDERS_AS_OF_SQL = state_sql.current_state_sql(spec_of("orders"), _AS_OF)
+
+ORDER_RECONCILIATION_SQL = f"""
+WITH c AS (SELECT * FROM ({ORDERS_AS_OF_SQL}) x WHERE is_deleted = 0)
+SELECT COALESCE(b.order_id, c.order_id) AS order_id,
+       CASE WHEN c.order_id IS NULL THEN 'missing_in_cdc' WHEN b.order_id IS NULL THEN 'missing_in_batch'
+            ELSE 'differs' END AS status,
+       b.order_status AS batch_order_status, c.order_status AS cdc_order_status,
+       b.order_total AS batch_order_total, c.order_total AS cdc_order_total
+FROM order_extract b FULL OUTER JOIN c ON b.order_id = c.order_id
+WHERE b.order_id IS NULL OR c.order_id IS NULL
+   OR b.order_status IS DISTINCT FROM c.order_status
+   OR b.order_total IS DISTINCT FROM c.order_total
+   OR b.deleted_at IS DISTINCT FROM c.deleted_at
+"""
