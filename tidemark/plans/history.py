@@ -25,7 +25,8 @@ VERSION_BUCKET = 1000 * 100000
 
 
 def _bucket(version_col: str = "version"):
-    return F.floor(F.col(version_col) / F.lit(VERSION_BUCKET)).cast("bigint")
+    """Exact integer bucket of a version (monotonic in the version)."""
+    return F.expr(f"`{version_col}` div {VERSION_BUCKET}")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

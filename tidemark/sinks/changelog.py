@@ -149,7 +149,7 @@ def dead_letter_rows(typed: DataFrame) -> DataFrame:
 
 
 def write_batch(
-    typed: DataFrame, root: str, batch_id: int, clock, tables: list[str] | None = None, parallel_writes: int = 4
+    typed: DataFrame, root: str, batch_id: int, clock, tables: list[str] | None = None, parallel_writes: int = 16
 ) -> None:
     """Write one ingest batch of decoded, typed records to every dataset.
 
