@@ -6,6 +6,7 @@ Layout under one root (shared storage):
     versions/<table>/batch_id=<n>/                     typed row versions per table
     event_log/batch_id=<n>/                            one INFO/ERROR row per record
     dead_letters/batch_id=<n>/                         failed records, original bytes
+    positions/batch_id=<n>/                            every record position of the batch
 
 Each ingest batch overwrites only its own ``batch_id`` directories, so a
 retried batch rewrites the same files and never duplicates rows.  Rows are
@@ -186,7 +187,17 @@ def write_batch(
     def dead():
         dead_letter_rows(typed).write.mode("overwrite").parquet(f"{root}/dead_letters/{part}")
 
-    tasks = [raw, events, dead] + [lambda n=name: versions(n) for name in (tables or list(TABLES))]
+    def positions():
+        # Every position of the batch, sorted so that later batches' lookups
+        # of redelivered records prune on offset statistics.
+        (
+            typed.select("topic", "partition", "offset")
+            .sortWithinPartitions("topic", "partition", "offset")
+            .write.mode("overwrite")
+            .parquet(f"{root}/positions/{part}")
+        )
+
+    tasks = [raw, events, dead, positions] + [lambda n=name: versions(n) for name in (tables or list(TABLES))]
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         for f in [pool.submit(t) for t in tasks]:
             f.result()
@@ -229,10 +240,15 @@ def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, f"{root}/dead_letters", DEAD_LETTER_SCHEMA).drop("batch_id")
 
 
+POSITIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ]
+)
+
+
 def written_positions(spark: SparkSession, root: str, before_batch: int) -> DataFrame:
     """Positions already committed by batches before ``before_batch``."""
-    raw = _read(spark, f"{root}/raw_log", RAW_LOG_SCHEMA).where(F.col("batch_id") < before_batch)
-    dead = _read(spark, f"{root}/dead_letters", DEAD_LETTER_SCHEMA).where(F.col("batch_id") < before_batch)
-    return raw.select(
-        F.col("kafka_topic").alias("topic"), F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset")
-    ).unionByName(dead.select("topic", "partition", "offset"))
+    return _read(spark, f"{root}/positions", POSITIONS_SCHEMA).where(F.col("batch_id") < before_batch).drop("batch_id")
