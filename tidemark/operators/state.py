@@ -70,7 +70,7 @@ def current_table(messages: DataFrame, table: str) -> DataFrame:
     return current_state(messages, [table])[table]
 
 
-def current_state(messages: DataFrame, tables: list[str]) -> dict[str, DataFrame]:
+def current_state(messages: DataFrame, tables: list[str], materialize_to: str | None = None) -> dict[str, DataFrame]:
     """Current state of several tables: table name -> latest rows (deletes included).
 
     All tables share one scan, one decode and one top-1-per-key shuffle: the
@@ -79,6 +79,10 @@ def current_state(messages: DataFrame, tables: list[str]) -> dict[str, DataFrame
     image.  The (table, key) pair is materialised as one column so that the
     per-table filters stay above the shuffle, whose output every table's
     branch reuses.
+
+    With ``materialize_to`` (a new folder on shared storage) the winners are
+    written once, partitioned by table, and every branch reads only its own
+    table's files -- worthwhile when many branches read the state.
     """
     tables = list(dict.fromkeys(tables))
     passes = None
@@ -102,6 +106,9 @@ def current_state(messages: DataFrame, tables: list[str]) -> dict[str, DataFrame
         F.col("version").desc(), F.col("kafka_offset").desc(), F.col("is_deleted").desc()
     )
     winners = keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    if materialize_to:
+        winners.drop("_row_key").write.partitionBy("source_table").parquet(materialize_to)
+        winners = messages.sparkSession.read.parquet(materialize_to)
     out = {}
     for t in tables:
         s = spec_of(t)

@@ -198,31 +198,45 @@ def check_unique(state: State) -> DataFrame:
 def check_references(state: State) -> DataFrame:
     """Orphan counts for each foreign key over live rows on both sides.
 
-    Child references are counted per distinct value first, so a hot parent
-    (a flash-sale product) is one row before the anti join.
+    All references are unioned and counted per distinct (foreign key,
+    value) first, so a hot parent (a flash-sale product) is one row per key
+    before a single anti join against the union of parent keys.
     """
-    parts = []
+    refs = None
     for child, col, parent in FOREIGN_KEYS:
-        refs = (
+        r = (
             live_rows(state[child])
             .where(F.col(col).isNotNull())
-            .groupBy(F.col(col).alias("ref"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        keys = live_rows(state[parent]).select(F.col(TABLES[parent].key).alias("ref"))
-        orphans = refs.join(keys, "ref", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphans"))
-        parts.append(
-            orphans.select(
+            .select(
                 F.lit(child).alias("child_table"),
                 F.lit(col).alias("child_column"),
                 F.lit(parent).alias("parent_table"),
-                "orphans",
+                F.col(col).alias("ref"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        refs = r if refs is None else refs.unionByName(r)
+    counted = refs.groupBy("child_table", "child_column", "parent_table", "ref").agg(F.count(F.lit(1)).alias("n"))
+    keys = None
+    for parent in dict.fromkeys(p for _, _, p in FOREIGN_KEYS):
+        k = live_rows(state[parent]).select(F.lit(parent).alias("parent_table"), F.col(TABLES[parent].key).alias("ref"))
+        keys = k if keys is None else keys.unionByName(k)
+    orphans = counted.join(keys, ["parent_table", "ref"], "left_anti")
+    # Every foreign key gets a row, zero when it has no orphans.
+    zero_rows = None
+    for child, col, parent in FOREIGN_KEYS:
+        z = refs.sparkSession.range(1).select(
+            F.lit(child).alias("child_table"),
+            F.lit(col).alias("child_column"),
+            F.lit(parent).alias("parent_table"),
+            F.lit(0).cast("bigint").alias("n"),
+        )
+        zero_rows = z if zero_rows is None else zero_rows.unionByName(z)
+    return (
+        orphans.select("child_table", "child_column", "parent_table", "n")
+        .unionByName(zero_rows)
+        .groupBy("child_table", "child_column", "parent_table")
+        .agg(F.sum("n").cast("bigint").alias("orphans"))
+    )
 
 
 def quality_failure_count(results: DataFrame) -> DataFrame:

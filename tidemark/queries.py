@@ -51,8 +51,10 @@ def events(spark: SparkSession, data_dir: str, tables: list[str] | None = None)
     return dec.decode_events(messages(spark, data_dir), tables)
 
 
-def state(spark: SparkSession, data_dir: str, tables: list[str]) -> dict[str, DataFrame]:
-    return st.current_state(messages(spark, data_dir), tables)
+def state(spark: SparkSession, data_dir: str, tables: list[str], materialize: bool = False) -> dict[str, DataFrame]:
+    """Current state of ``tables``; ``materialize`` writes it once for jobs with many readers."""
+    target = f"{session.fresh_root(spark, 'state')}/current" if materialize else None
+    return st.current_state(messages(spark, data_dir), tables, materialize_to=target)
 
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,11 +285,11 @@ def run_quality_checks(spark, data_dir):
 
 
 def check_not_null(spark, data_dir):
-    return quality.check_not_null(state(spark, data_dir, list(TABLES)))
+    return quality.check_not_null(state(spark, data_dir, list(TABLES), materialize=True))
 
 
 def check_domains(spark, data_dir):
-    return quality.check_domains(state(spark, data_dir, list(TABLES)))
+    return quality.check_domains(state(spark, data_dir, list(TABLES), materialize=True))
 
 
 def check_unique(spark, data_dir):
@@ -295,7 +297,7 @@ def check_unique(spark, data_dir):
 
 
 def check_references(spark, data_dir):
-    return quality.check_references(state(spark, data_dir, list(TABLES)))
+    return quality.check_references(state(spark, data_dir, list(TABLES), materialize=True))
 
 
 def quality_failure_count(spark, data_dir):
