@@ -122,3 +122,19 @@ def test_quality_checks_pass(changed):
     for c in CRITICAL_CHECKS:
         r = check_result(c, changed[1]).first()
         assert (r.failed_count, r.status) == (0, "PASS"), c.name
+
+
+def test_key_churn(changed, spark):
+    from tests.helpers import envelope, message
+    from tidemark.plans.history import key_churn_report
+
+    got = {r.source_table: (r.keys_created, r.keys_deleted, r.keys_resurrected)
+           for r in key_churn_report(decode_events(changed[0])).collect()}
+    assert got["shipments"] == (2, 1, 0)
+    assert got["orders"] == (3, 0, 0)
+    # shipment 902 inserted again after its delete
+    again = envelope("shipments", "c", after={"shipment_id": "902", "order_id": "503", "shipment_status": "PENDING",
+                                             "updated_at": "2024-01-02T00:00:00.000000Z"}, source_ts=1704153600000)
+    m = changed[0].unionByName(messages_df(spark, [message("shipments", 50, again)]))
+    row = [r for r in key_churn_report(decode_events(m)).collect() if r.source_table == "shipments"][0]
+    assert (row.keys_created, row.keys_deleted, row.keys_resurrected) == (2, 1, 1)

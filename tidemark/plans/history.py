@@ -363,3 +363,38 @@ WHERE b.order_id IS NULL OR c.order_id IS NULL
    OR b.order_total IS DISTINCT FROM c.order_total
    OR b.deleted_at IS DISTINCT FROM c.deleted_at
 """
+
+
+def key_churn_report(events: DataFrame) -> DataFrame:
+    """Per table: keys created, keys deleted and keys created again after a delete.
+
+    A key is created when it has an insert or snapshot event, deleted when
+    it has a delete event, and resurrected when an insert or snapshot event
+    has a higher version than one of its deletes.  Each key is reduced to
+    two versions first (partial aggregation, so a hot key is one row per
+    task before the shuffle).
+    """
+    creates = F.col("op").isin("c", "r")
+    per_key = events.groupBy("source_table", "primary_key").agg(
+        F.max(F.when(creates, F.col("version"))).alias("_last_create"),
+        F.min(F.when(F.col("op") == "d", F.col("version"))).alias("_first_delete"),
+    )
+    return per_key.groupBy("source_table").agg(
+        F.count_if(F.col("_last_create").isNotNull()).cast("bigint").alias("keys_created"),
+        F.count_if(F.col("_first_delete").isNotNull()).cast("bigint").alias("keys_deleted"),
+        F.count_if(F.col("_last_create") > F.col("_first_delete")).cast("bigint").alias("keys_resurrected"),
+    )
+
+
+KEY_CHURN_REPORT_SQL = f"""
+WITH k AS (
+    SELECT source_table, primary_key,
+           max(version) FILTER (WHERE op IN ('c', 'r')) AS last_create,
+           min(version) FILTER (WHERE op = 'd') AS first_delete
+    FROM {_EVENTS} e GROUP BY source_table, primary_key)
+SELECT source_table,
+       count(*) FILTER (WHERE last_create IS NOT NULL) AS keys_created,
+       count(*) FILTER (WHERE first_delete IS NOT NULL) AS keys_deleted,
+       count(*) FILTER (WHERE last_create > first_delete) AS keys_resurrected
+FROM k GROUP BY source_table
+"""

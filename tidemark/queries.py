@@ -542,6 +542,11 @@ def daily_order_activity(spark, data_dir):
     return history.daily_order_activity(events(spark, data_dir, ["orders", "payments", "refunds"]))
 
 
+def key_churn_report(spark, data_dir):
+    """Per table: keys created, deleted and created again after a delete."""
+    return history.key_churn_report(events(spark, data_dir))
+
+
 def _extract_time_ms(spark, data_dir):
     """The extract's time as a scalar: its greatest updated_at in epoch millis."""
     return extract(spark, data_dir, "order_extract").select(F.unix_millis(F.max("updated_at"))).scalar()
