@@ -51,8 +51,18 @@ def events(spark: SparkSession, data_dir: str, tables: list[str] | None = None)
     return dec.decode_events(messages(spark, data_dir), tables)
 
 
-def state(spark: SparkSession, data_dir: str, tables: list[str], materialize: bool = False) -> dict[str, DataFrame]:
-    """Current state of ``tables``; ``materialize`` writes it once for jobs with many readers."""
+def state(
+    spark: SparkSession, data_dir: str, tables: list[str], materialize: bool | None = None
+) -> dict[str, DataFrame]:
+    """Current state of ``tables``.
+
+    With several tables (the default decides by count) the shared winners
+    are written once under the checkpoint root and each table's readers
+    scan only its partition, instead of every reader re-sorting the whole
+    shuffle output.
+    """
+    if materialize is None:
+        materialize = len(set(tables)) > 1
     target = f"{session.fresh_root(spark, 'state')}/current" if materialize else None
     return st.current_state(messages(spark, data_dir), tables, materialize_to=target)
 
@@ -285,11 +295,11 @@ def run_quality_checks(spark, data_dir):
 
 
 def check_not_null(spark, data_dir):
-    return quality.check_not_null(state(spark, data_dir, list(TABLES), materialize=True))
+    return quality.check_not_null(state(spark, data_dir, list(TABLES)))
 
 
 def check_domains(spark, data_dir):
-    return quality.check_domains(state(spark, data_dir, list(TABLES), materialize=True))
+    return quality.check_domains(state(spark, data_dir, list(TABLES)))
 
 
 def check_unique(spark, data_dir):
@@ -297,7 +307,7 @@ def check_unique(spark, data_dir):
 
 
 def check_references(spark, data_dir):
-    return quality.check_references(state(spark, data_dir, list(TABLES), materialize=True))
+    return quality.check_references(state(spark, data_dir, list(TABLES)))
 
 
 def quality_failure_count(spark, data_dir):
