@@ -74,3 +74,21 @@ def test_live_inventory_equals_batch(spark, scratch):
     from tidemark.operators.state import current_table
     want = current_table(messages_df(spark, rows), "inventory")
     assert normalize(live.read_live_view(spark, root, "inventory").collect()) == normalize(want.collect())
+
+
+def test_stream_equals_batch_on_odd_tables(spark, data_root, scratch):
+    m = spark.read.parquet(os.path.join(data_root, "odd", "change_messages.parquet"))
+    src = os.path.join(scratch, "src")
+    # three dumps by offset range, then one dump that re-sends a middle range
+    m.where("offset < 100").write.parquet(os.path.join(src, "a", "dump"))
+    m.where("offset >= 100 AND offset < 400").write.parquet(os.path.join(src, "b", "dump"))
+    m.where("offset >= 400").write.parquet(os.path.join(src, "c", "dump"))
+    m.where("offset >= 50 AND offset < 150").write.parquet(os.path.join(src, "d", "dump"))
+    root = os.path.join(scratch, "out")
+    _run(spark, os.path.join(src, "*", "*", "*.parquet"), root, max_files=2)
+
+    got = changelog.read_raw_log(spark, root).select(*RAW_KEYS)
+    want = changelog.raw_log_rows(with_typing_errors(decode(distinct_messages(m))), run_clock()).select(*RAW_KEYS)
+    assert normalize(got.collect()) == normalize(want.collect())
+    dead = changelog.read_dead_letters(spark, root)
+    assert dead.count() == dead.dropDuplicates(["topic", "partition", "offset"]).count()
