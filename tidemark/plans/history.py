@@ -86,24 +86,42 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     version has an earlier broker timestamp.  The earliest timestamp among
     higher versions is the minimum over later buckets (a suffix minimum over
     small per-bucket minima) and over higher versions in the same bucket.
+
+    One shuffle by (table, key, bucket) serves the within-bucket minimum
+    and the removal of repeated deliveries (hash partitioning on those keys
+    also clusters every position); the per-bucket minima come from a
+    partial aggregation, so only small per-bucket rows are shuffled again.
     """
-    ev = distinct_events(events).select("source_table", "primary_key", "version", "timestamp").withColumn(
-        "_b", _bucket()
-    )
     keys = ["source_table", "primary_key"]
-    per_bucket = ev.groupBy(*keys, "_b").agg(F.min("timestamp").alias("_bmin"))
-    later_buckets = per_bucket.withColumn(
-        "_after",
-        F.min("_bmin").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)),
-    ).drop("_bmin")
-    same_bucket = Window.partitionBy(*keys, "_b").orderBy("version").rangeBetween(1, Window.unboundedFollowing)
+    bucket = [*keys, "_b"]
+    ev = events.select(*keys, "version", "timestamp", *POSITION).withColumn("_b", _bucket())
     flagged = (
-        ev.withColumn("_within", F.min("timestamp").over(same_bucket))
-        .join(later_buckets, [*keys, "_b"])
+        ev.withColumn(
+            "_within",
+            F.min("timestamp").over(
+                Window.partitionBy(*bucket).orderBy("version").rangeBetween(1, Window.unboundedFollowing)
+            ),
+        )
+        .withColumn("_copy", F.row_number().over(Window.partitionBy(*bucket, *POSITION).orderBy("version")))
+        .where(F.col("_copy") == 1)
+    )
+    # Per-bucket minima: a partial aggregation, so only one small row per
+    # bucket and task is shuffled.
+    later_buckets = (
+        ev.groupBy(*bucket)
+        .agg(F.min("timestamp").alias("_bmin"))
+        .withColumn(
+            "_after",
+            F.min("_bmin").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)),
+        )
+        .drop("_bmin")
+    )
+    late = (
+        flagged.join(later_buckets, bucket)
         .withColumn("_earliest_newer", F.least("_within", "_after"))
         .withColumn("_late", F.coalesce(F.col("_earliest_newer") < F.col("timestamp"), F.lit(False)))
     )
-    return flagged.groupBy("source_table").agg(
+    return late.groupBy("source_table").agg(
         F.count(F.lit(1)).alias("events"), F.count_if("_late").cast("bigint").alias("late_events")
     )
 
