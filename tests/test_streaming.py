@@ -92,3 +92,36 @@ def test_stream_equals_batch_on_odd_tables(spark, data_root, scratch):
     assert normalize(got.collect()) == normalize(want.collect())
     dead = changelog.read_dead_letters(spark, root)
     assert dead.count() == dead.dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_streamed_payment_mart_never_double_counts(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.state import current_table
+    from tidemark.plans.marts import mart_payment_monitoring
+
+    rows = full_rows()
+    src = os.path.join(scratch, "src")
+    _write_chunks(spark, rows, src, 4)
+    root = os.path.join(scratch, "live")
+    stream = stream_messages(spark, os.path.join(src, "*", "*.parquet"), max_files_per_trigger=1)
+    live.start_payment_monitoring(stream, root, f"{root}/_checkpoint").awaitTermination()
+
+    snapshots = spark.read.option("basePath", live.payment_monitoring_path(root)).parquet(
+        f"{live.payment_monitoring_path(root)}/batch_id=*"
+    )
+    from tidemark.operators.state import latest_state
+    from tidemark.specs import TABLES
+
+    spec = TABLES["payments"]
+    log = spark.read.schema(spec.state_schema.add("batch_id", "long")).option(
+        "basePath", live.winners_path(root)
+    ).parquet(f"{live.winners_path(root)}/batch_id=*")
+    per_batch = snapshots.groupBy("batch_id").agg(F.sum("payment_count").alias("n")).collect()
+    assert len(per_batch) >= 2
+    for r in per_batch:
+        upto = latest_state(log.where(F.col("batch_id") <= r.batch_id).drop("batch_id"), spec.key)
+        assert r.n == upto.where("is_deleted = 0").count(), r.batch_id
+    final = live.read_payment_monitoring(spark, root)
+    want = mart_payment_monitoring(current_table(messages_df(spark, rows), "payments"))
+    assert normalize(final.collect()) == normalize(want.collect())
