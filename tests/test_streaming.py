@@ -125,3 +125,14 @@ def test_streamed_payment_mart_never_double_counts(spark, scratch):
     final = live.read_payment_monitoring(spark, root)
     want = mart_payment_monitoring(current_table(messages_df(spark, rows), "payments"))
     assert normalize(final.collect()) == normalize(want.collect())
+
+
+def test_current_state_from_written_logs_equals_decoded_state(spark, scratch):
+    from tidemark.operators.state import current_table
+
+    rows = full_rows()
+    m = messages_df(spark, rows)
+    root = os.path.join(scratch, "out")
+    changelog.write_batch(with_typing_errors(decode(distinct_messages(m))), root, 0, run_clock())
+    for t in ("payments", "inventory", "shipments", "orders"):
+        assert normalize(changelog.read_current(spark, root, t).collect()) == normalize(current_table(m, t).collect())

@@ -414,7 +414,7 @@ def replay_rebuild(spark, data_dir):
     """Rebuild every dataset from the start of the log into a new root, then run the checks."""
     root = session.fresh_root(spark, "replay")
     ingest_batch(spark, data_dir, root)
-    rebuilt = {t: st.latest_state(changelog.read_versions(spark, root, t), TABLES[t].key) for t in CHECK_TABLES}
+    rebuilt = {t: changelog.read_current(spark, root, t) for t in CHECK_TABLES}
     quality.run_checks(rebuilt, checked_at=session.run_clock(), path=f"{root}/data_quality_results")
     counts = [
         changelog.read_raw_log(spark, root).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("raw_log").alias("dataset"), "rows"),

@@ -252,3 +252,16 @@ POSITIONS_SCHEMA = T.StructType(
 def written_positions(spark: SparkSession, root: str, before_batch: int) -> DataFrame:
     """Positions already committed by batches before ``before_batch``."""
     return _read(spark, f"{root}/positions", POSITIONS_SCHEMA).where(F.col("batch_id") < before_batch).drop("batch_id")
+
+
+def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Current state of ``table`` resolved from its written version log.
+
+    This is how marts run in production: the version log is typed Parquet
+    clustered by key, so resolving it is one scan of a table's own rows and
+    one top-1-per-key shuffle, with no JSON decoding.
+    """
+    from tidemark.operators.state import latest_state
+
+    spec = TABLES[table]
+    return latest_state(read_versions(spark, root, table), spec.key).select(*spec.state_schema.fieldNames())
