@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import packing, token_store
+from tidemark.llm import packing, pieces, token_counts, token_store
 from tidemark.llm.storage import read_table
 from tidemark.session import fresh_root
 
@@ -23,3 +23,13 @@ def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 1024 tokens; one row per piece."""
     return packing.pack(read_table(spark, data_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents with the merge-type piece model and decode them again; digests of both."""
+    return pieces.piece_digests(pieces.encode_pieces(read_table(spark, data_dir, "documents")))
+
+
+def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document under the unigram reading of the piece model."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"))

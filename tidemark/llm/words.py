@@ -11,16 +11,24 @@ from tokenizers import Tokenizer
 
 
 class Remembered(dict):
-    """word -> made value; starts afresh at ``limit`` words, so memory stays bounded."""
+    """word -> made value, for the words met lately.
 
-    def __init__(self, make: Callable, limit: int = 400_000):
+    At ``limit`` words the table starts afresh and keeps the last one beside
+    it, so common words stay known and memory stays bounded.
+    """
+
+    def __init__(self, make: Callable, limit: int = 600_000):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.older = make, limit, {}
 
     def __missing__(self, word):
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[word] = self.make(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.make(word)
+        self[word] = value
         return value
 
 
