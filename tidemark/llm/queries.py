@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import packing, pieces, token_counts, token_store
+from tidemark.llm import packing, pieces, quality_classifier, token_counts, token_store
 from tidemark.llm.storage import read_table
 from tidemark.session import fresh_root
 
@@ -33,3 +34,28 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document under the unigram reading of the piece model."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"))
+
+
+KEEP_SCORE = 0.3
+
+
+def _learning_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels to learn from; a fifth of the documents is held out for measuring."""
+    return read_table(spark, data_dir, "labels").where(~held_out())
+
+
+def held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones that are not held out.
+
+    One row per document: doc_id, held_out, score (0 to 1), predicted (1 from 0.3 up).
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = quality_classifier.train(docs, _learning_labels(spark, data_dir))
+    score = F.col("quality_score")
+    return quality_classifier.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= KEEP_SCORE).cast("int").alias("predicted")
+    )
