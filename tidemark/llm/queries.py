@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, pieces, quality_classifier, token_counts, token_store
+from tidemark.llm import packing, pieces, quality_classifier, quality_rules, token_counts, token_store
 from tidemark.llm.storage import read_table
 from tidemark.session import fresh_root
 
@@ -59,3 +59,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.score(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= KEEP_SCORE).cast("int").alias("predicted")
     )
+
+
+RULE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document, with its distances from the nearest language."""
+    docs = read_table(spark, data_dir, "documents")
+    references = quality_rules.language_references(docs)
+    judged = quality_rules.judge(docs.select("doc_id", "text"), references)
+    return judged.select("doc_id", *RULE_COLUMNS, "character_distance", "word_distance")
