@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 
 # The most common words of each language.
 COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on", "with", "as", "be", "by", "at", "this"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "ist", "im", "dem", "nicht", "ein", "als"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans", "par", "sur", "au"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "una", "su", "para", "es"],
+    "en": ["the", "of", "and", "to", "in", "is", "that", "for", "was", "on"],
+    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "ist", "nicht"],
+    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "que"],
+    "es": ["de", "la", "que", "el", "en", "y", "los", "se", "del", "un"],
 }
-# Character classes as Java patterns; what none of them covers is a class too.
-CHARACTER_CLASSES = [r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r"""[.,;:!?'"()\-]""", r"[#*$%&|<>]"]
+# Character classes as Java patterns; the rest, small letters mostly, is a class too.
+CHARACTER_CLASSES = [r"\p{Lu}", r"\p{Nd}", r"""[.,;:!?'"()\-]""", r"[#*$%&|<>]"]
+_SMALL_LETTERS = "[a-zß-öø-ÿ]+"
 
 MIN_WORDS = 50
 # Distances run from 0 (equal) to 1 (nothing in common).
-MAX_CHARACTER_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.6
+# Histograms of few words scatter, so short documents may lie further off:
+# by SCATTER over the square root of their number of words.
+MAX_CHARACTER_DISTANCE = 0.08
+MAX_WORD_DISTANCE = 0.18
+SCATTER = 1.5
 
 _SPACE = r"[ \t-\r]+"
 _VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words})
@@ -46,37 +50,43 @@ def _shares(counts: list[Column], total: Column) -> Column:
 
 
 def with_histograms(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns ``q_words``, ``q_word_chars``, ``q_symbols``, ``q_classes`` and ``q_common``."""
+    """``docs`` with its words and counts in ``q_`` columns, and the shares ``q_classes`` and ``q_common``."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = docs.withColumn("q_words", F.array_remove(F.split(text, _SPACE), ""))
+    # All that is counted by class is in the short rest without small letters.
     docs = docs.withColumns({
-        "q_word_chars": F.length(F.regexp_replace(text, _SPACE, "")).cast("long"),
-        "q_counts": F.array(*(_length_of(text, c) for c in CHARACTER_CLASSES)),
+        "q_words": F.array_remove(F.split(text, _SPACE), ""),
+        "q_rest": F.regexp_replace(text, _SMALL_LETTERS, ""),
+    })
+    docs = docs.withColumns({
+        "q_signs": F.regexp_replace("q_rest", _SPACE, ""),
         "q_matched": F.filter("q_words", lambda w: w.isin(_VOCABULARY)),
     })
+    docs = docs.withColumns({
+        "q_word_chars": (F.length(text) - F.length("q_rest") + F.length("q_signs")).cast("long"),
+        "q_counts": F.array(*(_length_of(F.col("q_signs"), c) for c in CHARACTER_CLASSES)),
+    })
     classes = [F.col("q_counts")[i] for i in range(len(CHARACTER_CLASSES))]
     times = [F.size("q_matched") - F.size(F.array_remove("q_matched", w)) for w in _VOCABULARY]
     return docs.withColumns({
         "q_symbols": classes[-1],
         "q_classes": _shares(classes, F.col("q_word_chars")),
         "q_common": _shares(times, F.size("q_words")),
-    }).drop("q_counts", "q_matched")
+    }).drop("q_counts", "q_matched", "q_rest", "q_signs")
 
 
-def language_references(docs: DataFrame, min_words: int = MIN_WORDS) -> dict[str, dict[str, list[float]]]:
+def language_references(measured: DataFrame, min_words: int = MIN_WORDS) -> dict[str, dict[str, list[float]]]:
     """Language -> usual shares of character classes and common words, over all its documents.
 
-    Languages without common words listed here have no reference.
+    ``measured`` is the result of ``measure`` on documents with a column
+    ``lang``.  Languages without common words listed here have no reference.
     """
     sizes = {"q_classes": len(CHARACTER_CLASSES) + 1, "q_common": len(_VOCABULARY) + 1}
-    long_enough = with_histograms(docs.select("text", "lang").where(F.col("lang").isin(*COMMON_WORDS))).where(
-        F.size("q_words") >= min_words
-    )
     medians = [
         F.percentile_approx(F.col(name)[i], 0.5, 1000).alias(f"{name}_{i}") for name, n in sizes.items() for i in range(n)
     ]
+    known = measured.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= min_words))
     found = {}
-    for row in long_enough.groupBy("lang").agg(*medians).collect():  # one row per listed language
+    for row in known.groupBy("lang").agg(*medians).collect():  # one row per listed language
         found[row.lang] = {}
         for name, n in sizes.items():
             usual = [row[f"{name}_{i}"] for i in range(n)]
@@ -129,8 +139,8 @@ def measure(docs: DataFrame) -> DataFrame:
     }).drop("q_words", "q_word_chars", "q_symbols", "q_hashes", "q_lines", "q_windows")
 
 
-def judge(docs: DataFrame, references: dict[str, dict[str, list[float]]], min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with their counts, ``character_distance``, ``word_distance``, ``base_failed`` and ``kept``.
+def judge(measured: DataFrame, references: dict[str, dict[str, list[float]]], min_words: int = MIN_WORDS) -> DataFrame:
+    """``measured`` documents with ``character_distance``, ``word_distance``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or more than half of the words in
     repeated three-word windows.  ``kept``: not that, and close enough to some
@@ -138,10 +148,9 @@ def judge(docs: DataFrame, references: dict[str, dict[str, list[float]]], min_wo
     are not judged by distance, nor is anything without references.
 
     Defined cases: a null text has no words and fails; equal rows are judged
-    alike; an empty table gives no rows.  Columns of ``docs`` with the names
-    of the new ones are replaced.
+    alike; an empty table gives no rows.  Columns with the names of the new
+    ones are replaced.
     """
-    measured = measure(docs)
     near = [
         F.struct(
             jensen_shannon(F.col("q_common"), usual["q_common"]).alias("word"),
@@ -151,7 +160,10 @@ def judge(docs: DataFrame, references: dict[str, dict[str, list[float]]], min_wo
     ]
     nearest = F.array_min(F.array(*near)) if near else F.struct(F.lit(0.0).alias("word"), F.lit(0.0).alias("character"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    far = (F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
+    scatter = SCATTER / F.sqrt(F.greatest("n_words", F.lit(1)))
+    far = (F.col("character_distance") > MAX_CHARACTER_DISTANCE + scatter) | (
+        F.col("word_distance") > MAX_WORD_DISTANCE + scatter
+    )
     return (
         measured.withColumn("q_nearest", nearest)
         .withColumns({

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, pieces, quality_classifier, quality_rules, token_counts, token_store
-from tidemark.llm.storage import read_table
+from tidemark.llm import embedding_join, jaccard_join, packing, pieces, quality_classifier, quality_rules, token_counts, token_store
+from tidemark.llm.storage import read_table, stored
 from tidemark.session import fresh_root
 
 
@@ -66,7 +66,17 @@ RULE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_w
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document, with its distances from the nearest language."""
-    docs = read_table(spark, data_dir, "documents")
-    references = quality_rules.language_references(docs)
-    judged = quality_rules.judge(docs.select("doc_id", "text"), references)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    measured = stored(quality_rules.measure(docs).drop("text"), "quality-rules")
+    judged = quality_rules.judge(measured, quality_rules.language_references(measured))
     return judged.select("doc_id", *RULE_COLUMNS, "character_distance", "word_distance")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near-duplicates and its number of links."""
+    return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's component of near-duplicates, its number of links and whether it is kept."""
+    return embedding_join.near_duplicates(read_table(spark, data_dir, "embeddings"))
