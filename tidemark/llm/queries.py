@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import embedding_join, jaccard_join, packing, pieces, quality_classifier, quality_rules, token_counts, token_store
+from tidemark.llm import (
+    embedding_join,
+    jaccard_join,
+    language_id,
+    packing,
+    page_text,
+    pieces,
+    quality_classifier,
+    quality_rules,
+    token_counts,
+    token_store,
+)
 from tidemark.llm.storage import read_table, stored
 from tidemark.session import fresh_root
 
@@ -80,3 +91,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's component of near-duplicates, its number of links and whether it is kept."""
     return embedding_join.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    texts = page_text.extract(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page; the text model is learned from the documents."""
+    model = language_id.train(read_table(spark, data_dir, "documents"))
+    return language_id.identify(read_table(spark, data_dir, "pages"), *model)
