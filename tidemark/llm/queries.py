@@ -50,7 +50,7 @@ def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
 KEEP_SCORE = 0.3
 
 
-def _learning_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels to learn from; a fifth of the documents is held out for measuring."""
     return read_table(spark, data_dir, "labels").where(~held_out())
 
@@ -65,7 +65,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per document: doc_id, held_out, score (0 to 1), predicted (1 from 0.3 up).
     """
     docs = read_table(spark, data_dir, "documents")
-    model = quality_classifier.train(docs, _learning_labels(spark, data_dir))
+    model = quality_classifier.train(docs, learning_labels(spark, data_dir))
     score = F.col("quality_score")
     return quality_classifier.score(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= KEEP_SCORE).cast("int").alias("predicted")
