@@ -54,7 +54,7 @@ def _close(payloads: list[bytes]) -> np.ndarray:
 
 
 def _buckets(vectors: DataFrame, steps: int, tables: int) -> DataFrame:
-    """(bucket, id, payload), one row per vector and table."""
+    """(bucket, id), one row per vector and table."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,15 +74,10 @@ def _buckets(vectors: DataFrame, steps: int, tables: int) -> DataFrame:
                         key = (key ^ cut[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
                         key ^= key >> np.uint64(29)
                     yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(key.astype(np.int64).ravel()),
-                            pa.array(np.repeat(ids[own], tables)),
-                            pa.array([payloads[i] for i in own for _ in range(tables)], pa.binary()),
-                        ],
-                        ["bucket", "id", "payload"],
+                        [pa.array(key.astype(np.int64).ravel()), pa.array(np.repeat(ids[own], tables))], ["bucket", "id"]
                     )
 
-    return vectors.select("id", "payload").mapInArrow(hashed, "bucket long, id long, payload binary")
+    return vectors.select("id", "payload").mapInArrow(hashed, "bucket long, id long")
 
 
 def _packed(embeddings: DataFrame) -> DataFrame:
@@ -122,7 +117,8 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
         packed.where("payload is not null").groupBy("payload").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")),
         "distinct-vectors",
     )
-    close = bucket_links(_buckets(vectors, *table_shape(vectors.count())), _close)
+    buckets = stored(_buckets(vectors, *table_shape(vectors.count())), "buckets")
+    close = bucket_links(buckets, vectors.select("id", "payload"), _close)
     members = components(close).join(vectors, "id")
     links = stored(member_links(members, _close), "exact-links")
     classes = components(links.select("id", "peer"))

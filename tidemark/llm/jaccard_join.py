@@ -118,24 +118,24 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 
 def _paths(texts: DataFrame) -> DataFrame:
-    """(id, payload, path): per run, the hashes of the first 1 to DEPTH samples."""
+    """id and, for each run, the hashes p1 to p4 of its first 1 to DEPTH samples."""
     size = 4 * DEPTH
     run = F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run")
     prefix = [
         F.xxhash64("run", F.substring("payload", F.col("run") * size + 1, F.lit(4 * depth))).alias(f"p{depth}")
         for depth in range(1, DEPTH + 1)
     ]
-    return texts.select("id", "payload", run).select("id", "payload", *prefix)
+    return texts.select("id", "payload", run).select("id", *prefix)
 
 
 def _small_groups(texts: DataFrame) -> DataFrame:
-    """(bucket, id, payload): every run's groups of two or more, split while they are large and can be."""
-    rows, found = _paths(texts), []
+    """(bucket, id): every run's groups of two or more, split while they are large and can be."""
+    rows, found = stored(_paths(texts), "paths"), []
     for depth in range(1, DEPTH + 1):
         path = f"p{depth}"
         rows = rows.join(rows.groupBy(path).agg(F.count("*").alias("n")).where("n > 1"), path)
         done = rows if depth == DEPTH else rows.where(F.col("n") <= BLOCK // 10)
-        found.append(done.select(F.col(path).alias("bucket"), "id", "payload"))
+        found.append(done.select(F.col(path).alias("bucket"), "id"))
         rows = rows.where(F.col("n") > BLOCK // 10).drop("n", path)
     groups = found[0]
     for more in found[1:]:
@@ -165,7 +165,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ),
         "texts",
     )
-    candidates = components(bucket_links(_small_groups(texts), _alike))
+    groups = stored(_small_groups(texts), "groups")
+    candidates = components(bucket_links(groups, texts.select("id", "payload"), _alike))
     members = candidates.join(texts.select("id", "weight"), "id")
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

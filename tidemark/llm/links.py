@@ -72,21 +72,25 @@ def compare_groups(rows: DataFrame, similar: Callable[[list[bytes]], np.ndarray]
     return rows.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "id long, links long, peer long")
 
 
-def bucket_links(members: DataFrame, similar: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """Links (id, peer) between similar members of the same bucket.
-
-    ``members``: ``bucket``, ``id``, ``payload``.  A large bucket is dealt into
-    blocks, each with the bucket's first item, which ties them together.
+def bucket_links(
+    buckets: DataFrame, items: DataFrame, similar: Callable[[list[bytes]], np.ndarray]
+) -> DataFrame:
+    """Links (id, peer) between similar items of the same bucket.
+
+    ``buckets``: ``bucket``, ``id``; ``items``: ``id``, ``payload``.  A large
+    bucket is dealt into blocks, each with the bucket's first item, which ties
+    them together.  Payloads travel only to buckets of two or more.
     """
-    counts = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("id", "payload")).alias("first"))
-    counts = counts.where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    counts = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
+    counts = counts.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     block = F.pmod(F.xxhash64("id", "bucket"), F.col("blocks")).cast("int")
-    dealt = members.join(counts.select("bucket", "blocks"), "bucket").select("bucket", block.alias("block"), "id", "payload")
-    ties = counts.where("blocks > 1").select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "first.*")
-    rows = dealt.unionByName(ties).select(
-        F.xxhash64("bucket", "block").alias("key"), F.lit(WITHIN).alias("side"), "id", F.lit(1).alias("weight"), "payload"
+    dealt = buckets.join(counts.select("bucket", "blocks"), "bucket").select("bucket", block.alias("block"), "id")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    ties = counts.where("blocks > 1").select("bucket", every.alias("block"), F.col("first").alias("id"))
+    rows = dealt.union(ties).distinct().select(
+        F.xxhash64("bucket", "block").alias("key"), F.lit(WITHIN).alias("side"), "id", F.lit(1).alias("weight")
     )
-    return compare_groups(rows, similar).where("id != peer").select("id", "peer").distinct()
+    return compare_groups(rows.join(items, "id"), similar).where("id != peer").select("id", "peer").distinct()
 
 
 def member_links(members: DataFrame, similar: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
