@@ -29,6 +29,19 @@ def parse_object(text: Column) -> Column:
     return F.from_json(text, JSON_MAP)
 
 
+def parse_document(text: Column) -> Column:
+    """Like ``parse_object``, for a text that must hold one JSON object and nothing else.
+
+    The reader stops after the first value and would ignore what follows, so
+    the text is read as the first of two array elements: junk or a second
+    object behind it changes their number.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{JSON_MAP}>", strict)
+    alone = F.get(F.filter(F.array(both), lambda found: F.size(found) == 2), F.lit(0))
+    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.get(alone, F.lit(0)))
+
+
 def member(obj: Column, name: str) -> Column:
     """Text of an object member, NULL when absent or JSON null."""
     return F.try_element_at(obj, F.lit(name))

@@ -11,14 +11,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
 
 from tidemark.functions.envelope import member
 from tidemark.specs import Column as SpecColumn
 from tidemark.specs import TableSpec
 
 
+# Date, time and offset: a bare cast would also take "12:30" for a time today.
+INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
+def converted(raw: Column, dtype: DataType) -> Column:
+    """The text as a value of ``dtype``, NULL when it isn't one."""
+    if isinstance(dtype, TimestampType):
+        return F.when(raw.rlike(INSTANT), raw.try_cast(dtype))
+    return raw.try_cast(dtype)
+
+
 def typed_value(image: Column, col: SpecColumn) -> Column:
-    return member(image, col.name).try_cast(col.dtype)
+    return converted(member(image, col.name), col.dtype)
 
 
 def typed_columns(image: Column, spec: TableSpec) -> list[Column]:
@@ -39,7 +51,7 @@ def typing_error(image: Column, spec: TableSpec) -> Column:
         if c.typing_required:
             checks.append((raw.isNull(), f"{spec.name}.{c.name} is null or missing"))
         checks.append(
-            (raw.isNotNull() & raw.try_cast(c.dtype).isNull(),
+            (raw.isNotNull() & converted(raw, c.dtype).isNull(),
              f"{spec.name}.{c.name} does not convert to {c.dtype.simpleString()}")
         )
         for cond, msg in checks:
@@ -52,8 +64,8 @@ def types_cleanly(image: Column, spec: TableSpec) -> Column:
     ok = None
     for c in spec.columns:
         raw = member(image, c.name)
-        cond = raw.isNull() | raw.try_cast(c.dtype).isNotNull()
+        cond = raw.isNull() | converted(raw, c.dtype).isNotNull()
         if c.typing_required:
-            cond = raw.isNotNull() & raw.try_cast(c.dtype).isNotNull()
+            cond = raw.isNotNull() & converted(raw, c.dtype).isNotNull()
         ok = cond if ok is None else ok & cond
     return ok

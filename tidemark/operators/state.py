@@ -59,12 +59,6 @@ def live_rows(latest: DataFrame, soft_delete: str | None = None) -> DataFrame:
     return out
 
 
-def current_from_events(events: DataFrame, table: str) -> DataFrame:
-    """Current state of ``table`` from decoded events."""
-    s = spec_of(table)
-    return latest_state(typed_versions(events, s), s.key).select(*s.state_schema.fieldNames())
-
-
 def current_table(messages: DataFrame, table: str) -> DataFrame:
     """Current state of one captured table, straight from raw change messages."""
     return current_state(messages, [table])[table]
@@ -108,7 +102,8 @@ def current_state(messages: DataFrame, tables: list[str], materialize_to: str |
     winners = keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
     if materialize_to:
         winners.drop("_row_key").write.partitionBy("source_table").parquet(materialize_to)
-        winners = messages.sparkSession.read.parquet(materialize_to)
+        # An empty log leaves no files to infer a schema from.
+        winners = messages.sparkSession.read.schema(winners.drop("_row_key").schema).parquet(materialize_to)
     out = {}
     for t in tables:
         s = spec_of(t)
@@ -118,13 +113,6 @@ def current_state(messages: DataFrame, tables: list[str], materialize_to: str |
     return out
 
 
-def state_as_of(messages: DataFrame, table: str, as_of_ms: int) -> DataFrame:
-    """Current state rebuilt from the events committed at or before ``as_of_ms``."""
-    s = spec_of(table)
-    events = decode_events(messages, [table]).where(F.col("source_ts_ms") <= F.lit(as_of_ms))
-    return latest_state(typed_versions(events, s), s.key).select(*s.state_schema.fieldNames())
-
-
 def compact_versions(versions: DataFrame, key: str) -> DataFrame:
     """The winning version row per key, delete markers kept.
 

@@ -45,10 +45,6 @@ def events_by_table_op(raw_log: DataFrame) -> DataFrame:
     return raw_log.groupBy("source_table", "op").agg(F.count(F.lit(1)).alias("events"))
 
 
-def failed_event_count(event_log: DataFrame) -> DataFrame:
-    return event_log.agg(F.count_if(F.col("level") == "ERROR").cast("bigint").alias("failed_events"))
-
-
 def recent_log(event_log: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` newest log rows without the context JSON."""
     return (

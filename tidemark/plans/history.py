@@ -86,6 +86,8 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     version has an earlier broker timestamp.  The earliest timestamp among
     higher versions is the minimum over later buckets (a suffix minimum over
     small per-bucket minima) and over higher versions in the same bucket.
+    Both run from the newest version down, so each frame grows by one row at
+    a time and a hot key's history takes linear time.
 
     One shuffle by (table, key, bucket) serves the within-bucket minimum
     and the removal of repeated deliveries (hash partitioning on those keys
@@ -99,7 +101,7 @@ def late_arrivals(events: DataFrame) -> DataFrame:
         ev.withColumn(
             "_within",
             F.min("timestamp").over(
-                Window.partitionBy(*bucket).orderBy("version").rangeBetween(1, Window.unboundedFollowing)
+                Window.partitionBy(*bucket).orderBy(F.desc("version")).rangeBetween(Window.unboundedPreceding, -1)
             ),
         )
         .withColumn("_copy", F.row_number().over(Window.partitionBy(*bucket, *POSITION).orderBy("version")))
@@ -112,7 +114,7 @@ def late_arrivals(events: DataFrame) -> DataFrame:
         .agg(F.min("timestamp").alias("_bmin"))
         .withColumn(
             "_after",
-            F.min("_bmin").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)),
+            F.min("_bmin").over(Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)),
         )
         .drop("_bmin")
     )
@@ -388,12 +390,14 @@ def key_churn_report(events: DataFrame) -> DataFrame:
 
     A key is created when it has an insert or snapshot event, deleted when
     it has a delete event, and resurrected when an insert or snapshot event
-    has a higher version than one of its deletes.  Each key is reduced to
-    two versions first (partial aggregation, so a hot key is one row per
-    task before the shuffle).
+    has a higher version than one of its deletes.  A payload that was sent
+    again counts by its first delivery, as a copy's later offset would
+    otherwise put an old insert behind the delete that followed it.
     """
     creates = F.col("op").isin("c", "r")
-    per_key = events.groupBy("source_table", "primary_key").agg(
+    payload = F.sha2(F.col("value"), 256).alias("_payload")
+    first = events.groupBy("source_table", "primary_key", "op", "topic", payload).agg(F.min("version").alias("version"))
+    per_key = first.groupBy("source_table", "primary_key").agg(
         F.max(F.when(creates, F.col("version"))).alias("_last_create"),
         F.min(F.when(F.col("op") == "d", F.col("version"))).alias("_first_delete"),
     )
@@ -409,7 +413,9 @@ WITH k AS (
     SELECT source_table, primary_key,
            max(version) FILTER (WHERE op IN ('c', 'r')) AS last_create,
            min(version) FILTER (WHERE op = 'd') AS first_delete
-    FROM {_EVENTS} e GROUP BY source_table, primary_key)
+    FROM (SELECT source_table, primary_key, op, topic, value, min(version) AS version
+          FROM {_EVENTS} x GROUP BY ALL) e
+    GROUP BY source_table, primary_key)
 SELECT source_table,
        count(*) FILTER (WHERE last_create IS NOT NULL) AS keys_created,
        count(*) FILTER (WHERE first_delete IS NOT NULL) AS keys_deleted,

@@ -33,14 +33,16 @@ from tidemark.streaming import ingest, live
 # ---------------------------------------------------------------- inputs
 
 
-# Change records inside a data folder; streaming jobs watch the folder for these.
+# Change records inside a data folder, single files or folders of part files.
 CHANGE_FILES = "change_messages*.parquet"
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msgs.load_messages(
-        spark, f"{data_dir}/change_messages.parquet", min_partitions=spark.sparkContext.defaultParallelism
-    )
+    return msgs.load_messages(spark, f"{data_dir}/change_messages.parquet")
+
+
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return msgs.stream_messages(spark, f"{data_dir}/{CHANGE_FILES}")
 
 
 def extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,19 +53,14 @@ def events(spark: SparkSession, data_dir: str, tables: list[str] | None = None)
     return dec.decode_events(messages(spark, data_dir), tables)
 
 
-def state(
-    spark: SparkSession, data_dir: str, tables: list[str], materialize: bool | None = None
-) -> dict[str, DataFrame]:
-    """Current state of ``tables``.
+def state(spark: SparkSession, data_dir: str, tables: list[str]) -> dict[str, DataFrame]:
+    """Current state of ``tables``, for jobs that combine several.
 
-    With several tables (the default decides by count) the shared winners
-    are written once under the checkpoint root and each table's readers
-    scan only its partition, instead of every reader re-sorting the whole
-    shuffle output.
+    The winners are written once under the checkpoint root and each table's
+    readers scan only its partition, instead of every reader re-sorting the
+    whole shuffle output.
     """
-    if materialize is None:
-        materialize = len(set(tables)) > 1
-    target = f"{session.fresh_root(spark, 'state')}/current" if materialize else None
+    target = f"{session.fresh_root(spark, 'state')}/current"
     return st.current_state(messages(spark, data_dir), tables, materialize_to=target)
 
 
@@ -287,11 +284,9 @@ cancelled_orders_excluded_from_revenue = _check("cancelled_orders_excluded_from_
 
 
 def run_quality_checks(spark, data_dir):
-    """Run the five critical checks on one state and append the results."""
-    root = session.fresh_root(spark, "quality")
-    return quality.run_checks(
-        state(spark, data_dir, CHECK_TABLES), checked_at=session.run_clock(), path=f"{root}/data_quality_results"
-    )
+    """Run the five critical checks on one state, append the results to the lasting log and return them."""
+    log = f"{session.checkpoint_root(spark)}/tidemark/data_quality_results"
+    return quality.run_checks(state(spark, data_dir, CHECK_TABLES), checked_at=session.run_clock(), path=log)
 
 
 def check_not_null(spark, data_dir):
@@ -404,7 +399,7 @@ def ingest_changes_stream(spark, data_dir):
     """Run the ingestion stream over the captured records until caught up; return the raw log."""
     root = session.fresh_root(spark, "stream")
     q = ingest.start_ingest(
-        msgs.stream_messages(spark, data_dir, CHANGE_FILES), root, f"{root}/_checkpoint"
+        message_stream(spark, data_dir), root, f"{root}/_checkpoint"
     )
     q.awaitTermination()
     return changelog.read_raw_log(spark, root)
@@ -581,7 +576,7 @@ def order_reconciliation(spark, data_dir, as_of: dt.datetime | None = None):
 def stream_payment_monitoring(spark, data_dir):
     root = session.fresh_root(spark, "payments-live")
     q = live.start_payment_monitoring(
-        msgs.stream_messages(spark, data_dir, CHANGE_FILES), root, f"{root}/_checkpoint"
+        message_stream(spark, data_dir), root, f"{root}/_checkpoint"
     )
     q.awaitTermination()
     return live.read_payment_monitoring(spark, root)
@@ -590,7 +585,7 @@ def stream_payment_monitoring(spark, data_dir):
 def stream_latest_inventory(spark, data_dir):
     root = session.fresh_root(spark, "inventory-live")
     q = live.start_live_table(
-        msgs.stream_messages(spark, data_dir, CHANGE_FILES), "inventory", root, f"{root}/_checkpoint"
+        message_stream(spark, data_dir), "inventory", root, f"{root}/_checkpoint"
     )
     q.awaitTermination()
     return live.read_live_view(spark, root, "inventory")
@@ -599,7 +594,7 @@ def stream_latest_inventory(spark, data_dir):
 def stream_events_by_table_op(spark, data_dir):
     root = session.fresh_root(spark, "counts-live")
     q = ingest.start_ingest(
-        msgs.stream_messages(spark, data_dir, CHANGE_FILES), root, f"{root}/_checkpoint"
+        message_stream(spark, data_dir), root, f"{root}/_checkpoint"
     )
     q.awaitTermination()
     return ingest.read_running_counts(spark, root)

@@ -51,3 +51,9 @@ def fresh_root(spark: SparkSession, label: str) -> str:
 def run_clock() -> dt.datetime:
     """The processing clock of one run: one instant shared by all its rows."""
     return dt.datetime.now(dt.timezone.utc)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

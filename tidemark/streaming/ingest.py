@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.decode import EVENT, decode
 from tidemark.operators.routing import with_typing_errors
-from tidemark.session import run_clock
+from tidemark.session import path_exists, run_clock
 from tidemark.sinks.changelog import write_batch, written_positions
 from tidemark.sources.messages import POSITION
 
@@ -120,7 +120,14 @@ def start_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingestion stream over a streaming DataFrame of change messages."""
+    """Start the ingestion stream over a streaming DataFrame of change messages.
+
+    A new checkpoint counts batches from 0 again and would overwrite those
+    already under ``root``, so it needs a new root.
+    """
+    spark = messages.sparkSession
+    if path_exists(spark, counts_path(root)) and not path_exists(spark, checkpoint):
+        raise ValueError(f"{root} holds batches of another checkpoint; continue with that one or take a new root")
     writer = (
         messages.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, bid: process_batch(df, bid, root))

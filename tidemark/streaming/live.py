@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.decode import decode_events
 from tidemark.operators.state import latest_state, typed_versions
 from tidemark.plans.marts import mart_payment_monitoring
+from tidemark.session import path_exists
 from tidemark.specs import spec as spec_of
 
 
@@ -38,6 +39,8 @@ def winners_path(root: str) -> str:
 def read_live_view(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Latest winner per key over everything the stream has written."""
     s = spec_of(table)
+    if not path_exists(spark, winners_path(root)):
+        return spark.createDataFrame([], s.state_schema)
     df = spark.read.schema(s.state_schema).parquet(f"{winners_path(root)}/batch_id=*")
     return latest_state(df, s.key)
 
