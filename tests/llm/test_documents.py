@@ -52,6 +52,20 @@ def test_rule_counts_equal_plain_counting(spark):
         assert not (r.kept and r.base_failed)
 
 
+def test_copies_do_not_move_the_usual_shares(spark):
+    rnd = random.Random(6)
+    own = [(i, prose(rnd, 80), "en", "x") for i in range(30)]
+    # Made-up shouting, once copied and once with a few words changed.
+    shout = prose(rnd, 200).upper().split()
+    near = [" ".join(f"NEW{i}" if rnd.random() < 0.02 else w for w in shout) for i in range(60)]
+    copies = [(100 + i, text, "en", "x") for i, text in enumerate([" ".join(shout)] * 60 + near)]
+    measured = quality_rules.measure(spark.createDataFrame(own + copies, DOCUMENT)).localCheckpoint()
+    references = quality_rules.language_references(measured)
+    assert references["en"]["q_classes"][0] < 0.1
+    kept = {r.doc_id for r in quality_rules.judge(measured, references).where("kept").collect()}
+    assert kept == set(range(30))
+
+
 def test_jaccard_join_equals_brute_force(spark):
     rnd = random.Random(3)
     texts = [None, "", "two words", "two words", "two word"]

@@ -3,8 +3,9 @@
 A document is measured by simple counts and by two histograms: shares of
 character classes and of common words.  Each histogram is compared with the
 usual one of each language by the Jensen-Shannon distance; a document far from
-every language is rejected.  The usual shares are medians over all documents
-of a language, so a minority of bad documents does not move them.
+every language is rejected.  The usual shares are medians over the documents
+of a language, so a minority of bad documents does not move them.  Copies and
+near copies count as one document there, however many there are.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ MIN_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.08
 MAX_WORD_DISTANCE = 0.18
 SCATTER = 1.5
+# Hashed passages by which near copies are known; they share at least one.
+MARKS = 8
 
 _SPACE = r"[ \t-\r]+"
 _VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words})
@@ -75,18 +78,26 @@ def with_histograms(docs: DataFrame) -> DataFrame:
 
 
 def language_references(measured: DataFrame, min_words: int = MIN_WORDS) -> dict[str, dict[str, list[float]]]:
-    """Language -> usual shares of character classes and common words, over all its documents.
+    """Language -> usual shares of character classes and common words, over its different documents.
 
     ``measured`` is the result of ``measure`` on documents with a column
     ``lang``.  Languages without common words listed here have no reference.
+    Of documents that share a mark only the first by text hash can count.
     """
     sizes = {"q_classes": len(CHARACTER_CLASSES) + 1, "q_common": len(_VOCABULARY) + 1}
     medians = [
         F.percentile_approx(F.col(name)[i], 0.5, 1000).alias(f"{name}_{i}") for name, n in sizes.items() for i in range(n)
     ]
     known = measured.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= min_words))
+    known = known.select("lang", F.col("q_digest").alias("digest"), "q_marks", *sizes)
+    # The outer form adds no filter on the marks, which would compute them again for every word.
+    mark = F.explode_outer("q_marks").alias("mark")
+    marks = known.select("lang", F.struct("digest", F.size("q_marks").alias("n")).alias("owner"), mark)
+    owners = marks.groupBy("lang", "mark").agg(F.min("owner").alias("owner")).groupBy("lang", "owner").count()
+    first = owners.where("count = owner.n").select("lang", "owner.digest")
+    different = known.drop("q_marks").dropDuplicates(["lang", "digest"]).join(first, ["lang", "digest"], "left_semi")
     found = {}
-    for row in known.groupBy("lang").agg(*medians).collect():  # one row per listed language
+    for row in different.groupBy("lang").agg(*medians).collect():  # one row per listed language
         found[row.lang] = {}
         for name, n in sizes.items():
             usual = [row[f"{name}_{i}"] for i in range(n)]
@@ -120,7 +131,10 @@ def _repeated_words() -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and the histograms."""
+    """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, the histograms, ``q_digest`` and ``q_marks``.
+
+    ``q_digest``: the text's hash.  ``q_marks``: that and the least hashes of its nine-word passages.
+    """
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     hashes = F.expr("""
         transform(slice(q_words, 1, greatest(size(q_words) - 2, 0)),
@@ -130,7 +144,11 @@ def measure(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("q_windows", F.expr("""
         CASE WHEN size(array_distinct(q_hashes)) < size(q_hashes)
         THEN sort_array(transform(q_hashes, (h, i) -> named_struct('h', h, 'i', i))) END"""))
+    passages = F.expr("transform(q_hashes, (h, i) -> xxhash64(h, get(q_hashes, i + 3), get(q_hashes, i + 6)))")
+    least = F.slice(F.sort_array(passages), 1, MARKS)
     return docs.withColumns({
+        "q_digest": F.xxhash64("text"),
+        "q_marks": F.array_distinct(F.concat(F.array(F.xxhash64("text")), least)),
         "n_words": F.size("q_words").cast("long"),
         "word_chars": F.col("q_word_chars"),
         "n_symbols": F.col("q_symbols"),
@@ -172,5 +190,5 @@ def judge(measured: DataFrame, references: dict[str, dict[str, list[float]]], mi
             "base_failed": failed,
         })
         .withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < min_words) | ~far))
-        .drop("q_nearest", "q_common", "q_classes")
+        .drop("q_nearest", "q_common", "q_classes", "q_digest", "q_marks")
     )
