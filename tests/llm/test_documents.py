@@ -124,6 +124,19 @@ def test_recurring_subtrees_go_where_no_article_is_marked(spark):
     assert "Notice" not in rows[0] and rows[0].startswith("Own text 0") and "Notice" in rows[9]
 
 
+def test_articles_on_several_pages_keep_their_sections(spark):
+    # Made-up print views: one article in three sections, each time with another menu.
+    sections = "".join(f"<section><ul><li>Part {i} " + "word " * 20 + "</ul></section>" for i in range(3))
+    page = "<body><div class='x1'>Menu {}</div><article><h1>Title</h1>" + sections + "</article></body>"
+    rows = [(i, "http://site.example/", page.format(i)) for i in range(6)]
+    # On a large host without article tags, five equal boxes are no template.
+    box = "<body><div><p>Own text {} " + "word " * 20 + "</p></div>{}</body>"
+    rows += [(100 + i, "http://large.example/", box.format(i, "<div>Quoted</div>" if i < 5 else "")) for i in range(80)]
+    texts = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(f"Part {i}" in texts[0] for i in range(3))
+    assert "Quoted" in texts[100]
+
+
 def test_language_from_text_and_from_signs_alone(spark):
     words = {"en": "the house and the garden with this that there ", "de": "das haus und der garten mit nicht auch schon "}
     docs = spark.createDataFrame([(w * 5, lang) for lang, w in words.items()] * 10, "text string, lang string")

@@ -4,9 +4,9 @@ Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader
 comments are known by their tags, roles and class names.  What a site repeats
 without saying so is found by counting: every element subtree is hashed, the
 hashes are counted over the different pages of each host, and subtrees that
-recur on many of them are removed.  A recurring paragraph inside the article
-is the author's own text and stays, and so does a subtree that holds most of
-its page's text.
+recur on many of them are removed.  Whatever recurs inside the article is the
+author's own text and stays, and so does a subtree that holds an article or
+most of its page's text.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
 
-# Different pages of a host on which a subtree recurs.
+# A subtree recurs if it is on this share of its host's different pages, and on so many at least.
+MIN_SHARE = 0.1
 MIN_PAGES = 5
 
 _TOKEN = re.compile(
@@ -52,11 +53,12 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "in_article", "start", "length", "digest", "parent")
+    __slots__ = ("tag", "dropped", "in_article", "holds_article", "start", "length", "digest", "parent")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None, start: int):
         self.tag, self.parent, self.start, self.length, self.digest = tag, parent, start, 0, None
         self.in_article = tag in ARTICLE or bool(parent and parent.in_article)
+        self.holds_article = False
         # An article's own header holds its title.
         self.dropped = bool(parent and parent.dropped) or (tag in DROPPED and not (tag == "header" and self.in_article))
         if attributes and not self.dropped and tag not in ARTICLE and tag not in ("html", "body"):
@@ -121,6 +123,11 @@ def parse(html: str) -> tuple[list[tuple[str, _Element]], list[_Element]]:
             if here.tag == "p" or (here.tag == tag and tag in TEXT_BLOCKS):
                 close(here)
             here = _Element(tag, token[4], here, len(marks))
+            if tag in ARTICLE:
+                above = here.parent
+                while above and not above.holds_article:
+                    above.holds_article = True
+                    above = above.parent
             marks.append(f"<{tag}>")
             if not here.dropped:
                 elements.append(here)
@@ -132,25 +139,23 @@ def parse(html: str) -> tuple[list[tuple[str, _Element]], list[_Element]]:
     return blocks, elements
 
 
+def _removable(element: _Element, total: int) -> bool:
+    """Whether the element may belong to the site's template, on a page with ``total`` characters of text."""
+    return 0 < element.length <= total / 2 and not element.in_article and not element.holds_article
+
+
 def _template_candidates(html: str) -> list[int]:
     """Hashes of the subtrees that may belong to the site's template."""
     blocks, elements = parse(html)
     total = sum(len(text) for text, _ in blocks)
-    return sorted({
-        e.digest
-        for e in elements
-        if 0 < e.length <= total / 2 and e.tag not in ARTICLE and not (e.in_article and e.tag in TEXT_BLOCKS)
-    })
+    return sorted({e.digest for e in elements if _removable(e, total)})
 
 
 def main_text(html: str, template: set[int]) -> str:
     """The page's text blocks, one a line, without dropped elements and ``template`` subtrees."""
     blocks, elements = parse(html)
     total = sum(len(text) for text, _ in blocks)
-    gone = {
-        id(e) for e in elements
-        if e.digest in template and e.length <= total / 2 and not (e.in_article and e.tag in TEXT_BLOCKS | ARTICLE)
-    }
+    gone = {id(e) for e in elements if e.digest in template and _removable(e, total)}
 
     def stays(element: _Element | None) -> bool:
         while element:
@@ -171,7 +176,7 @@ def host_of(url):
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def extract(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+def extract(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """page_id, url and text of every page.
 
     Defined cases: a null or empty html gives an empty text; pages without a
@@ -191,9 +196,10 @@ def extract(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     found = pages.select(F.col("page_id").cast("long"), host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), "html")
     found = found.mapInArrow(candidates, "page_id long, host string, page long, subtrees array<long>")
     subtrees = stored(found.select("page_id", "host", "page", F.explode("subtrees").alias("subtree")), "subtrees")
-    recurring = (
-        subtrees.select("host", "subtree", "page").distinct().groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
-    )
+    sizes = pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page")).distinct()
+    sizes = sizes.groupBy("host").agg(F.count("*").alias("pages"))
+    counts = subtrees.select("host", "subtree", "page").distinct().groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
+    recurring = counts.join(sizes, "host").where(F.col("count") >= min_share * F.col("pages")).select("host", "subtree")
     template = subtrees.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
 
     @F.pandas_udf("string")
