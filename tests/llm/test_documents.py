@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 
-from tidemark.llm import embedding_join, jaccard_join, language_id, page_text, quality_classifier, quality_rules
+from tidemark.llm import embedding_join, jaccard_join, language_id, links, page_text, quality_classifier, quality_rules
 
 DOCUMENT = "doc_id long, text string, lang string, n_words string"
 
@@ -102,6 +102,23 @@ def test_embedding_join_equals_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(x), len(rows)))
 
 
+def test_pairs_inside_a_large_loose_topic_are_found(spark, monkeypatch):
+    monkeypatch.setattr(links, "BLOCK", 10)  # so that small buckets are dealt into blocks
+    rng = np.random.default_rng(7)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+    own = unit(rng.standard_normal((200, 256)))
+    twins = unit(own + 0.8 * unit(rng.standard_normal((200, 256))))
+    x = unit(np.sqrt(3) * unit(rng.standard_normal(256)) + np.concatenate([own, twins])).astype(np.float32)
+    alike = x.astype(float) @ x.T.astype(float) >= 0.9
+    assert alike.sum() == 800  # each vector with itself and its twin
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    found = embedding_join.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sum(r.n_links for r in found) >= 0.98 * 400
+
+
 # Made-up page with a notice that only counting can tell from the text around it.
 PAGE = """<html lang="en"><head><title>t</title></head><body><header>Site</header><nav><ul><li>Menu</ul></nav>
 <div class="x1">Site notice of today</div><article><header><h1>Title &amp; more</h1></header><p><b>One</b>

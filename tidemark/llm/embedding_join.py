@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.links import bucket_links, components, member_links
+from tidemark.llm.links import bucket_links, components, cross_links, member_links
 from tidemark.llm.storage import stored
 
 THRESHOLD = 0.9
@@ -118,8 +118,12 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
         "distinct-vectors",
     )
     buckets = stored(_buckets(vectors, *table_shape(vectors.count())), "buckets")
-    close = bucket_links(buckets, vectors.select("id", "payload"), _close)
-    members = components(close).join(vectors, "id")
+    payloads = vectors.select("id", "payload")
+    candidates = components(bucket_links(buckets, payloads, _close))
+    more = cross_links(buckets, payloads, candidates, _close)
+    if more is not None:
+        candidates = components(candidates.select("id", F.col("component").alias("peer")).union(more))
+    members = candidates.join(vectors, "id")
     links = stored(member_links(members, _close), "exact-links")
     classes = components(links.select("id", "peer"))
     per_vector = vectors.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(classes, "id", "left")

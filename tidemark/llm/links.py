@@ -93,6 +93,39 @@ def bucket_links(
     return compare_groups(rows.join(items, "id"), similar).where("id != peer").select("id", "peer").distinct()
 
 
+def cross_links(
+    buckets: DataFrame, items: DataFrame, linked: DataFrame, similar: Callable[[list[bytes]], np.ndarray]
+) -> DataFrame | None:
+    """Links (id, peer) that ``bucket_links`` leaves out between the blocks of large buckets; None without such buckets.
+
+    ``linked``: ``id``, ``component``, as far as known.  Every pair of blocks is
+    a group of its own.  Only the members of a bucket's largest component are
+    not compared with each other, as they are tied already.
+    """
+    sizes = stored(buckets.groupBy("bucket").count().where(F.col("count") > BLOCK).select("bucket"), "large-buckets")
+    if sizes.isEmpty():
+        return None
+    large = buckets.join(sizes, "bucket").join(linked, "id", "left")
+    large = stored(large.select("bucket", "id", F.coalesce("component", "id").alias("component")), "large-members")
+    parts = large.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    parts = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+    rest, main = F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int"), F.ceil(F.col("main.n") / BLOCK).cast("int")
+    parts = parts.select("bucket", F.col("main.component").alias("tied"), rest.alias("rest"), main.alias("main")).where("rest > 0")
+    # The blocks of the largest component come last and meet only those before them.
+    is_tied, place = F.col("component") == F.col("tied"), F.xxhash64("id", "bucket")
+    own = F.when(is_tied, F.col("rest") + F.pmod(place, F.col("main"))).otherwise(F.pmod(place, F.col("rest"))).cast("int")
+    last = F.when(is_tied, F.col("rest") - 1).otherwise(F.col("rest") + F.col("main") - 1)
+    rows = large.join(parts, "bucket").select("bucket", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    rows = rows.select(
+        F.xxhash64("bucket", low, high).alias("key"),
+        F.when(low == high, WITHIN).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
+        "id",
+        F.lit(1).alias("weight"),
+    )
+    return compare_groups(rows.join(items, "id"), similar).where("id != peer").select("id", "peer").distinct()
+
+
 def member_links(members: DataFrame, similar: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
     """Compare all members of each component: (id, links, peer), for each block in which an item has links.
 
