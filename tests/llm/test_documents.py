@@ -154,6 +154,14 @@ def test_articles_on_several_pages_keep_their_sections(spark):
     assert "Quoted" in texts[100]
 
 
+def test_wrappers_and_titles_of_articles_stay():
+    # Made-up pages whose class names tell of the layout or of the title.
+    article = "<article><div class='article-header'><h1>Title</h1></div><header class='entry-header'>By</header><p>Text</article>"
+    for wrapper in ("div class='content has-sidebar'", "div class='sidebar-right'", "form id=x", "div class='search'"):
+        page = f"<body><{wrapper}>{article}<div class='sidebar'>Side</div></{wrapper.split()[0]}><div class='comments'><article class='comment-body'>Reader</article></div>"
+        assert page_text.main_text(page, set()) == "Title\nBy\nText", wrapper
+
+
 def test_language_from_text_and_from_signs_alone(spark):
     words = {"en": "the house and the garden with this that there ", "de": "das haus und der garten mit nicht auch schon "}
     docs = spark.createDataFrame([(w * 5, lang) for lang, w in words.items()] * 10, "text string, lang string")

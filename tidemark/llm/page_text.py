@@ -49,29 +49,51 @@ DROPPED_NAMES = set(
     "side widget widgets related recommended share sharing social comment comments disqus respond replies menu nav navbar "
     "navigation breadcrumb breadcrumbs pagination pager footer header masthead topbar toolbar skip search".split()
 )
+# Names of the title's part inside an article.
+TITLE_NAMES = {"header", "masthead"}
+# In has-sidebar and the like, the name tells of the page's layout, not of the element.
+LAYOUT_WORDS = {"has", "no", "with", "without"}
+# Articles in these are teasers of other pages.
+TEASERS = {"nav", "aside", "footer"}
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
+def _is_named_dropped(attributes: str, in_article: bool) -> bool:
+    """Whether a role, class or id says that the element is not main text."""
+    names = DROPPED_NAMES - TITLE_NAMES if in_article else DROPPED_NAMES
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        for part in "".join(values).lower().split():
+            words = re.split(r"[_-]+", part)
+            if name.lower() == "role":
+                if not DROPPED_ROLES.isdisjoint(words):
+                    return True
+            elif LAYOUT_WORDS.isdisjoint(words) and not names.isdisjoint(words):
+                return True
+    return False
+
+
 class _Element:
-    __slots__ = ("tag", "dropped", "in_article", "holds_article", "start", "length", "digest", "parent")
+    __slots__ = ("tag", "dropped", "at", "in_article", "holds_article", "start", "length", "digest", "parent")
 
-    def __init__(self, tag: str, attributes: str, parent: _Element | None, start: int):
+    def __init__(self, tag: str, attributes: str, parent: _Element | None, start: int, spared: bool = False):
         self.tag, self.parent, self.start, self.length, self.digest = tag, parent, start, 0, None
         self.in_article = tag in ARTICLE or bool(parent and parent.in_article)
-        self.holds_article = False
+        self.at, self.holds_article = -1, False
         # An article's own header holds its title.
-        self.dropped = bool(parent and parent.dropped) or (tag in DROPPED and not (tag == "header" and self.in_article))
-        if attributes and not self.dropped and tag not in ARTICLE and tag not in ("html", "body"):
-            for name, *values in _ATTRIBUTE.findall(attributes):
-                words = re.split(r"[\s_-]+", "".join(values).lower())
-                if name.lower() == "role":
-                    self.dropped |= not DROPPED_ROLES.isdisjoint(words)
-                else:
-                    self.dropped |= not DROPPED_NAMES.isdisjoint(words)
-
-
-def parse(html: str) -> tuple[list[tuple[str, _Element]], list[_Element]]:
-    """The page's text blocks with the element of each, and all elements that are not dropped."""
+        self.dropped = bool(parent and parent.dropped)
+        if not self.dropped and not spared:
+            self.dropped = tag in DROPPED and not (tag == "header" and self.in_article)
+            if attributes and tag not in ARTICLE:
+                self.dropped |= _is_named_dropped(attributes, self.in_article)
+
+
+def parse(html: str, spared: frozenset[int] = frozenset()) -> tuple[list[tuple[str, _Element]], list[_Element]]:
+    """The page's text blocks with the element of each, and all elements that are not dropped.
+
+    An element that holds an article is never dropped.  This shows only further
+    on, so such a page is read again with the places of these elements, ``spared``.
+    """
+    holders: set[int] = set()
     blocks: list[tuple[str, _Element]] = []
     elements: list[_Element] = []
     marks: list[str] = []  # tags and texts in page order, hashed for each subtree
@@ -122,12 +144,17 @@ def parse(html: str) -> tuple[list[tuple[str, _Element]], list[_Element]]:
             # A paragraph ends where the next block begins; list items and cells end at the next of their kind.
             if here.tag == "p" or (here.tag == tag and tag in TEXT_BLOCKS):
                 close(here)
-            here = _Element(tag, token[4], here, len(marks))
-            if tag in ARTICLE:
-                above = here.parent
-                while above and not above.holds_article:
+            here = _Element(tag, token[4], here, len(marks), token.start() in spared)
+            here.at = token.start()
+            # Reader comments are often marked as articles too.
+            if tag in ARTICLE and not re.search(r"""["'\s=]comment\b""", token[4], re.IGNORECASE):
+                above, path = here.parent, set()
+                while above and above.tag not in TEASERS:
                     above.holds_article = True
+                    path.add(above.at)
                     above = above.parent
+                if here.dropped and not above:
+                    holders |= path
             marks.append(f"<{tag}>")
             if not here.dropped:
                 elements.append(here)
@@ -136,6 +163,8 @@ def parse(html: str) -> tuple[list[tuple[str, _Element]], list[_Element]]:
     flush()
     while here.parent:
         close(here)
+    if holders - spared:
+        return parse(html, spared | holders)
     return blocks, elements
 
 
