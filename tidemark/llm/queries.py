@@ -11,11 +11,13 @@ from tidemark.llm import (
     language_id,
     packing,
     page_text,
+    phrases,
     pieces,
     quality_classifier,
     quality_rules,
     token_counts,
     token_store,
+    toxicity,
 )
 from tidemark.llm.storage import read_table, stored
 from tidemark.session import fresh_root
@@ -103,3 +105,25 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every web page; the text model is learned from the documents."""
     model = language_id.train(read_table(spark, data_dir, "documents"))
     return language_id.identify(read_table(spark, data_dir, "pages"), *model)
+
+
+TOXIC_SCORE = 0.7
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out.
+
+    One row per document: doc_id, held_out (a third), score (0 to 1), predicted (1 from 0.7 up).
+    """
+    spared = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~spared))
+    score = F.col("toxicity")
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", spared.alias("held_out"), score.alias("score"), (score >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
