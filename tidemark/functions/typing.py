@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, TimestampType
 
 from tidemark.functions.envelope import member
 from tidemark.specs import Column as SpecColumn
-from tidemark.specs import TableSpec
+from tidemark.specs import TABLES, TableSpec, all_columns
 
 
 # Date, time and offset: a bare cast would also take "12:30" for a time today.
@@ -69,3 +69,14 @@ def types_cleanly(image: Column, spec: TableSpec) -> Column:
             cond = raw.isNotNull() & converted(raw, c.dtype).isNotNull()
         ok = cond if ok is None else ok & cond
     return ok
+
+
+def all_typed_columns(image: Column, table: Column, tables: list[str] | None = None) -> dict[str, Column]:
+    """Every declared column of ``tables`` (by default all), typed from the image where ``table`` declares it, else NULL."""
+    tables = list(TABLES) if tables is None else tables
+    found = {}
+    for c in all_columns():
+        owners = [name for name in tables if c.name in TABLES[name].column_names]
+        if owners:
+            found[c.name] = F.when(table.isin(owners), typed_value(image, c))
+    return found

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.typing import typed_columns, types_cleanly, typing_error
+from tidemark.functions.typing import all_typed_columns, typed_columns, types_cleanly, typing_error
 from tidemark.operators.decode import decode_events
 from tidemark.specs import KEY_COLUMNS, TableSpec, spec as spec_of
 
@@ -64,53 +64,49 @@ def current_table(messages: DataFrame, table: str) -> DataFrame:
     return current_state(messages, [table])[table]
 
 
-def current_state(messages: DataFrame, tables: list[str], materialize_to: str | None = None) -> dict[str, DataFrame]:
+def current_state(
+    messages: DataFrame, tables: list[str], materialize_to: str | None = None, columns: list[str] | None = None
+) -> dict[str, DataFrame]:
     """Current state of several tables: table name -> latest rows (deletes included).
 
-    All tables share one scan, one decode and one top-1-per-key shuffle: the
-    winner is chosen per (table, key) over events that pass their own
-    table's typing, and each table's rows are then typed from the winning
-    image.  The (table, key) pair is materialised as one column so that the
-    per-table filters stay above the shuffle, whose output every table's
-    branch reuses.
+    All tables share one scan, one decode and one top-1-per-key shuffle over
+    events that pass their own table's typing.  Rows are typed before the
+    shuffle and carry only ``columns`` (names of any of the tables; by default
+    all that these declare) and the keys.
 
     With ``materialize_to`` (a new folder on shared storage) the winners are
     written once, partitioned by table, and every branch reads only its own
-    table's files -- worthwhile when many branches read the state.
+    table's files and columns -- worthwhile when many branches read the state.
     """
     tables = list(dict.fromkeys(tables))
+    specs = {t: spec_of(t) for t in tables}
     passes = None
-    for t in tables:
-        cond = F.col("source_table") == t
-        ok = types_cleanly(F.col("image"), spec_of(t))
+    for t, s in specs.items():
+        cond, ok = F.col("source_table") == t, types_cleanly(F.col("image"), s)
         passes = F.when(cond, ok) if passes is None else passes.when(cond, ok)
-    events = decode_events(messages, tables).where(passes)
-    keyed = events.select(
-        F.concat_ws("/", "source_table", "primary_key").alias("_row_key"),
+    kept = {
+        t: [c for c in s.column_names if columns is None or c in columns or c == s.key] for t, s in specs.items()
+    }
+    wanted = dict.fromkeys(c for names in kept.values() for c in names)
+    typed = all_typed_columns(F.col("image"), F.col("source_table"), tables)
+    rows = decode_events(messages, tables).where(passes).select(
         "source_table",
-        "image",
+        F.col("primary_key").alias("_key"),
+        *[typed[c].alias(c) for c in wanted],
         F.col("is_deleted").cast("int").alias("is_deleted"),
         F.col("version").cast("bigint").alias("version"),
         F.col("offset").cast("bigint").alias("kafka_offset"),
     )
-    # is_deleted as a last, never-deciding sort key keeps it in every
-    # branch's shuffle output, so column pruning cannot make the branches'
-    # exchanges differ and all of them reuse one shuffle.
-    w = Window.partitionBy("_row_key").orderBy(
-        F.col("version").desc(), F.col("kafka_offset").desc(), F.col("is_deleted").desc()
-    )
-    winners = keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    newest = Window.partitionBy("source_table", "_key").orderBy(F.desc("version"), F.desc("kafka_offset"))
+    winners = rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank", "_key")
     if materialize_to:
-        winners.drop("_row_key").write.partitionBy("source_table").parquet(materialize_to)
+        winners.write.partitionBy("source_table").parquet(materialize_to)
         # An empty log leaves no files to infer a schema from.
-        winners = messages.sparkSession.read.schema(winners.drop("_row_key").schema).parquet(materialize_to)
-    out = {}
-    for t in tables:
-        s = spec_of(t)
-        out[t] = winners.where(F.col("source_table") == t).select(
-            *typed_columns(F.col("image"), s), "is_deleted", "version", "kafka_offset"
-        )
-    return out
+        winners = messages.sparkSession.read.schema(winners.schema).parquet(materialize_to)
+    return {
+        t: winners.where(F.col("source_table") == t).select(*kept[t], "is_deleted", "version", "kafka_offset")
+        for t in tables
+    }
 
 
 def compact_versions(versions: DataFrame, key: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tidemark.operators.state import latest_state, live_rows, typed_versions
 from tidemark.sources.messages import POSITION
 from tidemark.operators import decode as decode_sql
 from tidemark.operators import state as state_sql
-from tidemark.specs import spec as spec_of
+from tidemark.specs import MONEY_SUM, spec as spec_of
 
 # Versions are source millis * 1e5 + offset term: one bucket = one second of source time.
 VERSION_BUCKET = 1000 * 100000
@@ -188,6 +188,49 @@ def order_lifecycle_durations(events: DataFrame) -> DataFrame:
     )
 
 
+def shipment_status_durations(events: DataFrame) -> DataFrame:
+    """Per shipment: minutes from its first event to its first SHIPPED and DELIVERED image; events without a time don't count."""
+    timed = F.when(F.col("source_ts_ms") != 0, F.col("source_ts_ms"))
+    ev = events.where(F.col("source_table") == "shipments").select(
+        F.col("primary_key").alias("shipment_id"), timed.alias("_ms"), _after_value("shipment_status").alias("_status")
+    )
+
+    def minutes(status: str):
+        return ((F.min(F.when(F.col("_status") == status, F.col("_ms"))) - F.min("_ms")) / F.lit(60000.0)).cast("double")
+
+    return ev.groupBy("shipment_id").agg(
+        minutes("SHIPPED").alias("minutes_to_shipped"), minutes("DELIVERED").alias("minutes_to_delivered")
+    )
+
+
+def seller_daily_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and UTC day: payments that succeeded and refunds that completed on that day.
+
+    Snapshot rows and deletions are no such moments.  A payment or refund counts
+    once a day, with its last such version.  Later changes leave a day as it is.
+    """
+    moments = []
+    for table, status, done, money in (
+        ("payments", "payment_status", "SUCCESS", "amount"), ("refunds", "refund_status", "COMPLETED", "refund_amount")
+    ):
+        before = member(parse_object(F.col("before_text")), status)
+        rows = typed_versions(events.where(~F.col("op").isin("r", "d")), spec_of(table), extra=[
+            F.coalesce(before != done, F.lit(True)).alias("_turned"),
+            F.to_date(F.timestamp_millis("source_ts_ms")).alias("day"),
+        ])
+        rows = rows.where(F.col("_turned") & (F.col(status) == done)).groupBy(spec_of(table).key, "day")
+        last = F.max_by(F.struct("order_id", F.col(money).alias("money")), F.struct("version", "kafka_offset"))
+        moments.append(rows.agg(last.alias("_last")).select("day", "_last.*", F.lit(table).alias("_table")))
+    per_order = moments[0].unionByName(moments[1]).groupBy("order_id", "day").agg(*(
+        F.sum(F.when(F.col("_table") == table, F.col("money"))).alias(table) for table in ("payments", "refunds")
+    ))
+    per_seller = per_order.join(orders.select("order_id", "seller_id"), "order_id", "left").groupBy("seller_id", "day").agg(*(
+        F.coalesce(F.sum(table), F.lit(0)).cast(MONEY_SUM).alias(name)
+        for table, name in (("payments", "gross_revenue"), ("refunds", "refund_amount"))
+    ))
+    return per_seller.withColumn("net_revenue", (F.col("gross_revenue") - F.col("refund_amount")).cast(MONEY_SUM))
+
+
 def daily_order_activity(events: DataFrame) -> DataFrame:
     """Per UTC day of source commit: new orders, payments succeeded,
     cancellations and completed refunds (distinct keys per day)."""
@@ -422,3 +465,35 @@ SELECT source_table,
        count(*) FILTER (WHERE last_create > first_delete) AS keys_resurrected
 FROM k GROUP BY source_table
 """
+
+
+SHIPMENT_STATUS_DURATIONS_SQL = f"""
+WITH e AS (SELECT primary_key, nullif(source_ts_ms, 0) AS ms, json_extract_string(after_j, '$.shipment_status') AS st
+           FROM {_EVENTS} x WHERE source_table = 'shipments')
+SELECT primary_key AS shipment_id,
+       (min(ms) FILTER (WHERE st = 'SHIPPED') - min(ms)) / 60000.0 AS minutes_to_shipped,
+       (min(ms) FILTER (WHERE st = 'DELIVERED') - min(ms)) / 60000.0 AS minutes_to_delivered
+FROM e GROUP BY primary_key
+"""
+
+
+def _moments_sql(table: str, status: str, done: str, money: str) -> str:
+    """The last version per key and day in which ``status`` turned to ``done``."""
+    turned = f"""SELECT topic, "partition", "offset" FROM {_EVENTS} x
+        WHERE coalesce(json_extract_string(before_j, '$.{status}'), '') <> '{done}'"""
+    return f"""
+SELECT order_id, CAST(to_timestamp(source_ts_ms / 1000.0) AT TIME ZONE 'UTC' AS DATE) AS day, {money} AS money
+FROM ({state_sql.typed_events_sql(spec_of(table))}) v
+WHERE op NOT IN ('r', 'd') AND {status} = '{done}' AND (kafka_topic, kafka_partition, kafka_offset) IN ({turned})
+QUALIFY row_number() OVER (PARTITION BY primary_key, day ORDER BY version DESC, kafka_offset DESC) = 1"""
+
+
+SELLER_DAILY_REVENUE_SQL = f"""
+WITH m AS (
+    SELECT order_id, day, money AS paid, 0 AS back FROM ({_moments_sql("payments", "payment_status", "SUCCESS", "amount")}) p
+    UNION ALL
+    SELECT order_id, day, 0, money FROM ({_moments_sql("refunds", "refund_status", "COMPLETED", "refund_amount")}) r)
+SELECT seller_id, day, CAST(sum(paid) AS DECIMAL(22, 2)) AS gross_revenue, CAST(sum(back) AS DECIMAL(22, 2)) AS refund_amount,
+       CAST(sum(paid) - sum(back) AS DECIMAL(22, 2)) AS net_revenue
+FROM m LEFT JOIN ({state_sql.CURRENT_ORDERS_SQL}) o ON o.order_id = m.order_id GROUP BY seller_id, day
+"""

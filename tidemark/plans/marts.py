@@ -167,6 +167,37 @@ def mart_seller_performance_literal(
     )
 
 
+def order_settlement(orders: DataFrame, items: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per live order the ordered, received, refunded and kept money.
+
+    ``needs_review`` marks cancelled orders with a payment still in status
+    SUCCESS.  Items, payments and refunds are each summed up per order before
+    the joins, so all of them count once.
+    """
+
+    def per_order(rows: DataFrame, **figures) -> DataFrame:
+        return live_rows(rows).groupBy("order_id").agg(*[f.alias(name) for name, f in figures.items()])
+
+    received = F.col("payment_status").isin("SUCCESS", "REFUNDED")
+    joined = (
+        live_rows(orders).select("order_id", "order_status", "order_total")
+        .join(per_order(items, items_total=_money_sum("line_total")), "order_id", "left")
+        .join(per_order(
+            payments, received_amount=_money_sum(F.when(received, F.col("amount"))),
+            still_paid=F.bool_or(F.col("payment_status") == "SUCCESS"),
+        ), "order_id", "left")
+        .join(per_order(
+            refunds, refunded_amount=_money_sum(F.when(F.col("refund_status") == "COMPLETED", F.col("refund_amount"))),
+        ), "order_id", "left")
+    )
+    sums = [F.coalesce(c, zero_money()).alias(c) for c in ("items_total", "received_amount", "refunded_amount")]
+    review = (F.col("order_status") == "CANCELLED") & F.coalesce("still_paid", F.lit(False))
+    return joined.select("order_id", "order_status", "order_total", *sums, review.alias("needs_review")).select(
+        "order_id", "order_status", "order_total", "items_total", "received_amount", "refunded_amount",
+        (F.col("received_amount") - F.col("refunded_amount")).cast(MONEY_SUM).alias("kept_amount"), "needs_review",
+    )
+
+
 def mart_payment_monitoring(payments: DataFrame) -> DataFrame:
     """Live payments per status: count, amount and latest update."""
     return (
@@ -309,3 +340,19 @@ LEFT JOIN ({_S.CURRENT_PRODUCTS_SQL}) p ON p.product_id = i.product_id
 LEFT JOIN ({_S.CURRENT_SELLERS_SQL}) s ON s.seller_id = p.seller_id
 WHERE i.is_deleted = 0 AND (p.product_id IS NULL OR (p.is_deleted = 0 AND p.deleted_at IS NULL))
 """
+
+ORDER_SETTLEMENT_SQL = f"""
+WITH o AS (SELECT * FROM ({state_sql.CURRENT_ORDERS_SQL}) a WHERE is_deleted = 0),
+i AS (SELECT order_id, sum(line_total) AS t FROM ({state_sql.CURRENT_ORDER_ITEMS_SQL}) b WHERE is_deleted = 0 GROUP BY 1),
+p AS (SELECT order_id, sum(amount) FILTER (WHERE payment_status IN ('SUCCESS', 'REFUNDED')) AS t,
+             bool_or(payment_status = 'SUCCESS') AS paid
+      FROM ({state_sql.CURRENT_PAYMENTS_SQL}) c WHERE is_deleted = 0 GROUP BY 1),
+r AS (SELECT order_id, sum(refund_amount) FILTER (WHERE refund_status = 'COMPLETED') AS t
+      FROM ({state_sql.CURRENT_REFUNDS_SQL}) d WHERE is_deleted = 0 GROUP BY 1)
+SELECT o.order_id, order_status, order_total, CAST(coalesce(i.t, 0) AS DECIMAL(22, 2)) AS items_total,
+       CAST(coalesce(p.t, 0) AS DECIMAL(22, 2)) AS received_amount,
+       CAST(coalesce(r.t, 0) AS DECIMAL(22, 2)) AS refunded_amount,
+       CAST(coalesce(p.t, 0) - coalesce(r.t, 0) AS DECIMAL(22, 2)) AS kept_amount,
+       order_status = 'CANCELLED' AND coalesce(paid, false) AS needs_review
+FROM o LEFT JOIN i ON i.order_id = o.order_id LEFT JOIN p ON p.order_id = o.order_id LEFT JOIN r ON r.order_id = o.order_id
+"""

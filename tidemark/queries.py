@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,11 +21,11 @@ from tidemark import session
 from tidemark.operators import decode as dec
 from tidemark.operators import state as st
 from tidemark.operators.routing import route_counts, split_failures as split_failures_of, with_typing_errors
-from tidemark.plans import health, history, marts, quality, reports, views
+from tidemark.plans import health, history, marts, periods, profile, quality, reports, stock, views
 from tidemark.sinks import changelog
 from tidemark.sources import messages as msgs
 from tidemark.sources.snapshot import snapshot_to_changes as encode_snapshot
-from tidemark.specs import TABLES
+from tidemark.specs import FOREIGN_KEYS, TABLES, UNIQUE_CONSTRAINTS
 from tidemark.streaming import ingest, live
 
 
@@ -53,15 +52,15 @@ def events(spark: SparkSession, data_dir: str, tables: list[str] | None = None)
     return dec.decode_events(messages(spark, data_dir), tables)
 
 
-def state(spark: SparkSession, data_dir: str, tables: list[str]) -> dict[str, DataFrame]:
-    """Current state of ``tables``, for jobs that combine several.
+def state(spark: SparkSession, data_dir: str, tables: list[str], columns: list[str] | None = None) -> dict[str, DataFrame]:
+    """Current state of ``tables``, for jobs that combine several; of its columns only ``columns`` and the keys.
 
     The winners are written once under the checkpoint root and each table's
     readers scan only its partition, instead of every reader re-sorting the
     whole shuffle output.
     """
     target = f"{session.fresh_root(spark, 'state')}/current"
-    return st.current_state(messages(spark, data_dir), tables, materialize_to=target)
+    return st.current_state(messages(spark, data_dir), tables, target, columns)
 
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,17 +195,25 @@ def fact_refunds(spark, data_dir):
 
 
 def mart_realtime_inventory(spark, data_dir):
-    s = state(spark, data_dir, ["inventory", "products", "sellers"])
+    s = state(spark, data_dir, ["inventory", "products", "sellers"], [
+        "product_id", "quantity_on_hand", "reserved_quantity", "low_stock_threshold", "updated_at",
+        "seller_id", "sku", "product_name", "category", "deleted_at", "seller_name",
+    ])
     return marts.mart_realtime_inventory(s["inventory"], s["products"], s["sellers"], F.lit(session.run_clock()))
 
 
+SELLER_FIGURES = [
+    "seller_id", "seller_name", "order_id", "order_status", "payment_status", "amount", "refund_status", "refund_amount",
+]
+
+
 def mart_seller_performance(spark, data_dir):
-    s = state(spark, data_dir, ["sellers", "orders", "payments", "refunds"])
+    s = state(spark, data_dir, ["sellers", "orders", "payments", "refunds"], SELLER_FIGURES)
     return marts.mart_seller_performance(s["sellers"], s["orders"], s["payments"], s["refunds"])
 
 
 def mart_seller_performance_literal(spark, data_dir):
-    s = state(spark, data_dir, ["sellers", "orders", "payments", "refunds"])
+    s = state(spark, data_dir, ["sellers", "orders", "payments", "refunds"], SELLER_FIGURES)
     return marts.mart_seller_performance_literal(s["sellers"], s["orders"], s["payments"], s["refunds"])
 
 
@@ -214,8 +221,14 @@ def mart_payment_monitoring(spark, data_dir):
     return marts.mart_payment_monitoring(current_payments(spark, data_dir))
 
 
+OVERVIEW_TABLES = ["orders", "payments", "refunds", "sellers"]
+OVERVIEW_FIGURES = [
+    "order_id", "order_status", "payment_status", "amount", "refund_status", "refund_amount", "status", "deleted_at",
+]
+
+
 def mart_executive_overview(spark, data_dir):
-    s = state(spark, data_dir, ["orders", "payments", "refunds", "sellers"])
+    s = state(spark, data_dir, OVERVIEW_TABLES, OVERVIEW_FIGURES)
     return marts.mart_executive_overview(s["orders"], s["payments"], s["refunds"], s["sellers"])
 
 
@@ -264,12 +277,14 @@ def recent_payments(spark, data_dir, n: int = 30):
 # ---------------------------------------------------------------- quality
 
 
-CHECK_TABLES = ["orders", "inventory", "payments", "stock_movements"]
+CHECK_TABLES = list(dict.fromkeys(t for c in quality.CRITICAL_CHECKS for t in c.tables))
+CHECK_COLUMNS = list(dict.fromkeys(name for c in quality.CRITICAL_CHECKS for name in c.columns))
 
 
 def _check(name):
     def job(spark, data_dir):
-        return quality.check_result(quality.CHECKS_BY_NAME[name], state(spark, data_dir, CHECK_TABLES))
+        check = quality.CHECKS_BY_NAME[name]
+        return quality.check_result(check, state(spark, data_dir, list(check.tables), list(check.columns)))
 
     job.__name__ = name
     job.__doc__ = quality.CHECKS_BY_NAME[name].details
@@ -286,7 +301,7 @@ cancelled_orders_excluded_from_revenue = _check("cancelled_orders_excluded_from_
 def run_quality_checks(spark, data_dir):
     """Run the five critical checks on one state, append the results to the lasting log and return them."""
     log = f"{session.checkpoint_root(spark)}/tidemark/data_quality_results"
-    return quality.run_checks(state(spark, data_dir, CHECK_TABLES), checked_at=session.run_clock(), path=log)
+    return quality.run_checks(state(spark, data_dir, CHECK_TABLES, CHECK_COLUMNS), checked_at=session.run_clock(), path=log)
 
 
 def check_not_null(spark, data_dir):
@@ -298,11 +313,12 @@ def check_domains(spark, data_dir):
 
 
 def check_unique(spark, data_dir):
-    return quality.check_unique(state(spark, data_dir, ["customers", "products", "inventory"]))
+    columns = [c for _, names in UNIQUE_CONSTRAINTS.values() for c in names]
+    return quality.check_unique(state(spark, data_dir, ["customers", "products", "inventory"], columns))
 
 
 def check_references(spark, data_dir):
-    return quality.check_references(state(spark, data_dir, list(TABLES)))
+    return quality.check_references(state(spark, data_dir, list(TABLES), [column for _, column, _ in FOREIGN_KEYS]))
 
 
 def quality_failure_count(spark, data_dir):
@@ -320,46 +336,34 @@ def quality_summary(spark, data_dir):
 # ---------------------------------------------------------------- written logs
 
 
-def ingest_batch(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
-    """Decode all captured records once and write every log under a fresh root."""
+def ingest_batch(spark: SparkSession, data_dir: str, *logs: str, root: str | None = None) -> str:
+    """Decode all captured records and write what ``logs`` need (by default all of them) under a fresh root."""
     root = root or session.fresh_root(spark, "ingest")
-    typed = typed_records(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        changelog.write_batch(typed, root, 0, session.run_clock())
-    finally:
-        typed.unpersist()
+    typed = typed_records(spark, data_dir)
+    if logs == ("dead_letters",):
+        typed = typed.where((F.col("outcome") == dec.FAIL) | F.col("typing_error").isNotNull())
+    changelog.write_batch(typed, root, 0, session.run_clock(), *([logs] if logs else []))
     return root
 
 
 def raw_log(spark, data_dir):
-    return changelog.read_raw_log(spark, ingest_batch(spark, data_dir))
+    return changelog.read_raw_log(spark, ingest_batch(spark, data_dir, "raw_log"))
 
 
 def version_log(spark, data_dir):
-    root = ingest_batch(spark, data_dir)
-    parts = []
-    for name, spec in TABLES.items():
-        v = changelog.read_versions(spark, root, name)
-        parts.append(
-            v.select(
-                "kafka_topic", "kafka_partition", "kafka_offset",
-                F.lit(name).alias("source_table"),
-                F.col(spec.key).alias("primary_key"),
-                "op", "is_deleted", "version",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Write every table's typed row versions; returns one row per version."""
+    records = changelog.read_records(spark, ingest_batch(spark, data_dir, "versions"))
+    return records.where(F.col("part").isin(*TABLES)).select(
+        "kafka_topic", "kafka_partition", "kafka_offset", "source_table", "primary_key", "op", "is_deleted", "version"
+    )
 
 
 def event_log(spark, data_dir):
-    return changelog.read_event_log(spark, ingest_batch(spark, data_dir)).select(*changelog.EVENT_LOG_COLUMNS)
+    return changelog.read_event_log(spark, ingest_batch(spark, data_dir, "event_log")).select(*changelog.EVENT_LOG_COLUMNS)
 
 
 def dead_letters(spark, data_dir):
-    return changelog.read_dead_letters(spark, ingest_batch(spark, data_dir)).select(
+    return changelog.read_dead_letters(spark, ingest_batch(spark, data_dir, "dead_letters")).select(
         "topic", "partition", "offset", "value", "stage", "error"
     )
 
@@ -376,23 +380,11 @@ def route_tables(spark, data_dir):
 
 def compact_versions(spark, data_dir):
     """Compact every version log into a new location; return the kept rows."""
-    root = ingest_batch(spark, data_dir)
-    parts = []
-    for name, spec in TABLES.items():
-        compacted = st.compact_versions(changelog.read_versions(spark, root, name), spec.key)
-        target = f"{root}/compacted/{name}"
-        compacted.repartitionByRange(spec.key).sortWithinPartitions(spec.key).write.parquet(target)
-        parts.append(
-            spark.read.parquet(target).select(
-                F.lit(name).alias("source_table"),
-                F.col(spec.key).alias("primary_key"),
-                "version", "kafka_offset", "is_deleted",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    root = ingest_batch(spark, data_dir, "versions")
+    changelog.compact(spark, root, 0)
+    return changelog.read_compacted(spark, root, 0).select(
+        F.col("part").alias("source_table"), "primary_key", "version", "kafka_offset", "is_deleted"
+    )
 
 
 def ingest_changes_stream(spark, data_dir):
@@ -407,25 +399,18 @@ def ingest_changes_stream(spark, data_dir):
 
 def replay_rebuild(spark, data_dir):
     """Rebuild every dataset from the start of the log into a new root, then run the checks."""
-    root = session.fresh_root(spark, "replay")
-    ingest_batch(spark, data_dir, root)
+    root = ingest_batch(spark, data_dir, root=session.fresh_root(spark, "replay"))
     rebuilt = {t: changelog.read_current(spark, root, t) for t in CHECK_TABLES}
     quality.run_checks(rebuilt, checked_at=session.run_clock(), path=f"{root}/data_quality_results")
-    counts = [
-        changelog.read_raw_log(spark, root).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("raw_log").alias("dataset"), "rows"),
-        changelog.read_event_log(spark, root).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("event_log").alias("dataset"), "rows"),
-        changelog.read_dead_letters(spark, root).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("dead_letters").alias("dataset"), "rows"),
-    ]
-    for t in TABLES:
-        counts.append(
-            changelog.read_versions(spark, root, t)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(f"versions_{t}").alias("dataset"), "rows")
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    records = changelog.read_records(spark, root)
+    is_version, is_failure = F.col("part").isin(*TABLES), F.col("part") == changelog.FAILED
+    totals = records.agg(
+        F.count_if(F.col("source_table").isNotNull()).alias("raw_log"),
+        F.count_if(is_version | is_failure).alias("event_log"),
+        F.count_if(is_failure).alias("dead_letters"),
+        *[F.count_if(F.col("part") == t).alias(f"versions_{t}") for t in TABLES],
+    )
+    return totals.unpivot([], totals.columns, "dataset", "rows")
 
 
 # ---------------------------------------------------------------- pipeline health
@@ -447,12 +432,11 @@ def ingest_summary(spark, data_dir):
 
 
 def table_freshness(spark, data_dir):
-    root = ingest_batch(spark, data_dir)
-    parts = [changelog.read_versions(spark, root, t).select(F.lit(t).alias("source_table"), "ingested_at") for t in TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return health.table_freshness(out)
+    """Counts the version rows that an ingest at this moment would write, without writing them."""
+    typed = with_typing_errors(dec.decode(messages(spark, data_dir)))
+    versions = typed.where((F.col("outcome") == dec.EVENT) & F.col("typing_error").isNull())
+    rows = versions.select(*msgs.POSITION, "source_table").dropDuplicates(msgs.POSITION)
+    return health.table_freshness(rows.withColumn("ingested_at", F.lit(session.run_clock()).cast("timestamp")))
 
 
 def topic_freshness(spark, data_dir):
@@ -552,6 +536,49 @@ def key_churn_report(spark, data_dir):
     return history.key_churn_report(events(spark, data_dir))
 
 
+def product_history(spark, data_dir):
+    """Product dimension with history: each set of values and the period in which it held."""
+    return periods.product_history(events(spark, data_dir, ["products"]))
+
+
+def order_line_price_audit(spark, data_dir):
+    """Order lines charged at another price than the catalogue's when they were ordered."""
+    return periods.order_line_price_audit(current_order_items(spark, data_dir), product_history(spark, data_dir))
+
+
+def low_stock_incidents(spark, data_dir):
+    """Every period in which a product was low on stock."""
+    return periods.low_stock_incidents(events(spark, data_dir, ["inventory"]))
+
+
+def stock_reconciliation(spark, data_dir):
+    """Per product, stock on hand against the snapshot and the movements since."""
+    return stock.stock_reconciliation(events(spark, data_dir, ["inventory", "stock_movements"]))
+
+
+def schema_drift(spark, data_dir):
+    """Fields that arrive in row images against the declared columns of each table."""
+    return profile.schema_drift(events(spark, data_dir))
+
+
+def order_settlement(spark, data_dir):
+    """Per order the ordered, received, refunded and kept money side by side."""
+    s = state(spark, data_dir, ["orders", "order_items", "payments", "refunds"], [
+        "order_id", "order_status", "order_total", "line_total", "payment_status", "amount", "refund_status", "refund_amount",
+    ])
+    return marts.order_settlement(s["orders"], s["order_items"], s["payments"], s["refunds"])
+
+
+def seller_daily_revenue(spark, data_dir):
+    """Per seller and day, payments that succeeded and refunds that completed on it."""
+    return history.seller_daily_revenue(events(spark, data_dir, ["payments", "refunds"]), current_orders(spark, data_dir))
+
+
+def shipment_status_durations(spark, data_dir):
+    """Per shipment, minutes from creation to being shipped and delivered."""
+    return history.shipment_status_durations(events(spark, data_dir, ["shipments"]))
+
+
 def _extract_time_ms(spark, data_dir):
     """The extract's time as a scalar: its greatest updated_at in epoch millis."""
     return extract(spark, data_dir, "order_extract").select(F.unix_millis(F.max("updated_at"))).scalar()

@@ -1,33 +1,36 @@
-"""Audit log, version logs, pipeline event log and dead letters.
-
-Layout under one root (shared storage):
-
-    raw_log/batch_id=<n>/ingest_month=<yyyyMM>/       decoded events, JSON images
-    versions/<table>/batch_id=<n>/                     typed row versions per table
-    event_log/batch_id=<n>/                            one INFO/ERROR row per record
-    dead_letters/batch_id=<n>/                         failed records, original bytes
-    positions/batch_id=<n>/                            every record position of the batch
-
-Each ingest batch overwrites only its own ``batch_id`` directories, so a
-retried batch rewrites the same files and never duplicates rows.  Rows are
-clustered by (table, key, version) inside files so audit reads by table and
-key prune on Parquet min/max statistics.
+"""Audit log, version logs, pipeline event log and dead letters: one stored record per message.
+
+A batch is decoded once and written once, under
+``records/batch_id=<n>/ingest_month=<yyyyMM>/part=<p>/`` on shared storage, with
+one row per message.  ``part`` is the captured table of
+a typed event, or ``failed`` or ``skipped``.  Every log is a view on these rows:
+it selects its own columns, which is all that Parquet then reads, and its own
+parts.  The typed columns of all tables lie side by side; those of other tables
+are null and take no space.
+
+A retried batch overwrites its own directory, so it never duplicates rows.
+Rows are sorted by key and version inside the files, so reads by key prune on
+Parquet statistics.  ``compact`` writes the winning version of every key under
+``compacted/upto=<n>/``; current state is read from there plus later batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.envelope import canonical_json, topic_suffix
-from tidemark.functions.typing import typed_columns
-from tidemark.operators.decode import EVENT, FAIL
-from tidemark.operators.routing import failures
+from tidemark.functions.typing import all_typed_columns
+from tidemark.operators.decode import EVENT, FAIL, SKIP
+from tidemark.operators.routing import DECODE_STAGE, TYPING_STAGE
+from tidemark.operators.state import latest_state
+from tidemark.session import path_exists
 from tidemark.sources.messages import MESSAGE_SCHEMA
-from tidemark.specs import TABLES, TableSpec
+from tidemark.specs import TABLES, TableSpec, all_columns
 
 COMPONENT = "stream_processor"
+FAILED, SKIPPED = "failed", "skipped"
 
 RAW_LOG_SCHEMA = T.StructType(
     [
@@ -84,12 +87,34 @@ def version_schema(spec: TableSpec) -> T.StructType:
     )
 
 
-def raw_log_rows(typed: DataFrame, clock) -> DataFrame:
-    """Audit rows for every decoded event, typing failures included."""
-    ev = typed.where(F.col("outcome") == EVENT)
-    return ev.select(
+# What each log needs of a record beside its coordinates and event fields.
+LOG_COLUMNS = {
+    "raw_log": ["before_json", "after_json", "raw_json"],
+    "versions": [c.name for c in all_columns()],
+    "event_log": ["error"],
+    "dead_letters": ["stage", "error", "timestamp", "key", "value"],
+}
+
+
+def record_rows(typed: DataFrame, clock, logs: tuple[str, ...] = tuple(LOG_COLUMNS)) -> DataFrame:
+    """One row per decoded, typed message, with the columns that ``logs`` need."""
+    ok = (F.col("outcome") == EVENT) & F.col("typing_error").isNull()
+    failed = (F.col("outcome") == FAIL) | F.col("typing_error").isNotNull()
+    own = {
+        "before_json": canonical_json(F.col("before_text")),
+        "after_json": canonical_json(F.col("after_text")),
+        "raw_json": canonical_json(F.col("envelope_text")),
+        "error": F.coalesce("error", "typing_error"),
+        "stage": F.when(failed, F.when(F.col("outcome") == FAIL, DECODE_STAGE).otherwise(TYPING_STAGE)),
+        **{c: F.when(failed, F.col(c)) for c in ("timestamp", "key", "value")},
+        **all_typed_columns(F.col("image"), F.when(ok, F.col("source_table"))),
+    }
+    wanted = dict.fromkeys(c for log in logs for c in LOG_COLUMNS[log])
+    is_event = F.col("outcome") == EVENT
+    return typed.select(
+        F.when(ok, F.col("source_table")).when(F.col("outcome") == SKIP, SKIPPED).otherwise(FAILED).alias("part"),
         F.lit(clock).cast("timestamp").alias("ingested_at"),
-        "source_table",
+        F.when(is_event, F.col("source_table")).alias("source_table"),
         "primary_key",
         "op",
         F.col("event_ts_ms").cast("bigint"),
@@ -100,168 +125,187 @@ def raw_log_rows(typed: DataFrame, clock) -> DataFrame:
         "snapshot",
         F.col("version").cast("bigint"),
         F.col("is_deleted").cast("int"),
-        canonical_json(F.col("before_text")).alias("before_json"),
-        canonical_json(F.col("after_text")).alias("after_json"),
-        canonical_json(F.col("envelope_text")).alias("raw_json"),
+        *[own[c].alias(c) for c in wanted],
     )
 
 
-def version_rows(typed: DataFrame, spec: TableSpec, clock) -> DataFrame:
+def raw_log_of(records: DataFrame) -> DataFrame:
+    """Audit rows of every decoded event, typing failures included."""
+    return records.where(F.col("source_table").isNotNull()).select(*RAW_LOG_COLUMNS)
+
+
+def versions_of(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed version rows of one table (events that pass typing)."""
-    ev = typed.where(
-        (F.col("outcome") == EVENT) & (F.col("source_table") == spec.name) & F.col("typing_error").isNull()
-    )
-    return ev.select(
-        *typed_columns(F.col("image"), spec),
-        F.col("is_deleted").cast("int").alias("is_deleted"),
-        F.col("version").cast("bigint").alias("version"),
-        F.col("offset").alias("kafka_offset"),
-        "op",
-        F.col("topic").alias("kafka_topic"),
-        F.col("partition").alias("kafka_partition"),
-        F.lit(clock).cast("timestamp").alias("ingested_at"),
-    )
+    return records.where(F.col("part") == spec.name).select(*version_schema(spec).fieldNames())
 
 
-def event_log_rows(typed: DataFrame, clock) -> DataFrame:
+def event_log_of(records: DataFrame) -> DataFrame:
     """INFO per typed event, ERROR per failed record; skips get no row."""
-    context = F.to_json(F.struct(F.col("topic"), F.col("partition"), F.col("offset")))
-    ok = (F.col("outcome") == EVENT) & F.col("typing_error").isNull()
-    failed = (F.col("outcome") == FAIL) | F.col("typing_error").isNotNull()
-    rows = typed.where(ok | failed).select(
-        F.lit(clock).cast("timestamp").alias("logged_at"),
+    ok = F.col("part") != FAILED
+    position = {"topic": "kafka_topic", "partition": "kafka_partition", "offset": "kafka_offset"}
+    return records.where(F.col("part") != SKIPPED).select(
+        F.col("ingested_at").alias("logged_at"),
         F.when(ok, F.lit("INFO")).otherwise(F.lit("ERROR")).alias("level"),
         F.lit(COMPONENT).alias("component"),
         F.when(ok, F.lit("cdc_event_processed")).otherwise(F.lit("cdc_event_failed")).alias("event_type"),
-        F.when(ok, F.col("source_table")).otherwise(topic_suffix(F.col("topic"))).alias("source_table"),
-        F.when(ok, F.concat_ws(" ", "op", "source_table", "primary_key"))
-        .otherwise(F.coalesce(F.col("error"), F.col("typing_error")))
-        .alias("message"),
-        context.alias("context_json"),
-        F.col("topic").alias("kafka_topic"),
-        F.col("partition").alias("kafka_partition"),
-        F.col("offset").alias("kafka_offset"),
+        F.when(ok, F.col("source_table")).otherwise(topic_suffix(F.col("kafka_topic"))).alias("source_table"),
+        F.when(ok, F.concat_ws(" ", "op", "source_table", "primary_key")).otherwise(F.col("error")).alias("message"),
+        F.to_json(F.struct(*[F.col(c).alias(name) for name, c in position.items()])).alias("context_json"),
+        *position.values(),
     )
-    return rows
 
 
-def dead_letter_rows(typed: DataFrame) -> DataFrame:
-    return failures(typed)
+def dead_letters_of(records: DataFrame) -> DataFrame:
+    """Failed records in message layout, with their original bytes, stage and reason."""
+    return records.where(F.col("part") == FAILED).select(
+        F.col("kafka_topic").alias("topic"),
+        F.col("kafka_partition").alias("partition"),
+        F.col("kafka_offset").alias("offset"),
+        "timestamp", "key", "value", "stage", "error",
+    )
+
+
+def raw_log_rows(typed: DataFrame, clock) -> DataFrame:
+    return raw_log_of(record_rows(typed, clock, ("raw_log",)))
+
+
+def event_log_rows(typed: DataFrame, clock) -> DataFrame:
+    return event_log_of(record_rows(typed, clock, ("event_log",)))
 
 
 def write_batch(
-    typed: DataFrame, root: str, batch_id: int, clock, tables: list[str] | None = None, parallel_writes: int = 16
-) -> None:
-    """Write one ingest batch of decoded, typed records to every dataset.
-
-    ``typed`` must already be one row per message position (and should be
-    persisted: every dataset reads it).  Each dataset's ``batch_id``
-    directory is overwritten, which makes a retried batch idempotent.  The
-    datasets are written as concurrent Spark jobs.
+    typed: DataFrame, root: str, batch_id: int, clock, logs: tuple[str, ...] = tuple(LOG_COLUMNS)
+) -> dict[str, int]:
+    """Write one batch of decoded, typed records; returns its numbers of events and failures.
+
+    ``typed`` must hold one row per message position.  Only the columns that
+    ``logs`` read are stored; other logs can't be read from the batch.  The
+    numbers are gathered by the write itself.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    part = f"batch_id={batch_id}"
-
-    def raw():
-        (
-            raw_log_rows(typed, clock)
-            .withColumn("ingest_month", F.date_format("ingested_at", "yyyyMM"))
-            .sortWithinPartitions("source_table", "primary_key", "version")
-            .write.mode("overwrite")
-            .partitionBy("ingest_month")
-            .parquet(f"{root}/raw_log/{part}")
-        )
-
-    def versions(name):
-        (
-            version_rows(typed, TABLES[name], clock)
-            .sortWithinPartitions(TABLES[name].key, "version")
-            .write.mode("overwrite")
-            .parquet(f"{root}/versions/{name}/{part}")
-        )
-
-    def events():
-        event_log_rows(typed, clock).write.mode("overwrite").parquet(f"{root}/event_log/{part}")
-
-    def dead():
-        dead_letter_rows(typed).write.mode("overwrite").parquet(f"{root}/dead_letters/{part}")
-
-    def positions():
-        # Every position of the batch, sorted so that later batches' lookups
-        # of redelivered records prune on offset statistics.
-        (
-            typed.select("topic", "partition", "offset")
-            .sortWithinPartitions("topic", "partition", "offset")
-            .write.mode("overwrite")
-            .parquet(f"{root}/positions/{part}")
-        )
-
-    tasks = [raw, events, dead, positions] + [lambda n=name: versions(n) for name in (tables or list(TABLES))]
-    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        for f in [pool.submit(t) for t in tasks]:
-            f.result()
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a dataset written by ``write_batch``; empty with the schema if absent."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).option("basePath", path).parquet(f"{path}/batch_id=*")
-    except Exception as e:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], full)
-        raise
+    seen = Observation()
+    counted = typed.observe(
+        seen,
+        F.count_if(F.col("outcome") == EVENT).alias("events"),
+        F.count_if((F.col("outcome") == FAIL) | F.col("typing_error").isNotNull()).alias("failures"),
+    )
+    (
+        record_rows(counted, clock, logs)
+        .withColumn("ingest_month", F.date_format("ingested_at", "yyyyMM"))
+        .sortWithinPartitions("part", "primary_key", "version")
+        .write.mode("overwrite")
+        .partitionBy("ingest_month", "part")
+        .parquet(f"{records_path(root)}/batch_id={batch_id}")
+    )
+    return seen.get
+
+
+def records_path(root: str) -> str:
+    return f"{root}/records"
+
+
+RECORD_SCHEMA = T.StructType(
+    [
+        *RAW_LOG_SCHEMA.fields,
+        *[T.StructField(c.name, c.dtype) for c in all_columns()],
+        *[T.StructField(c, T.StringType()) for c in ("stage", "error")],
+        *[f for f in MESSAGE_SCHEMA.fields if f.name in ("timestamp", "key", "value")],
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("ingest_month", T.StringType()),
+        T.StructField("part", T.StringType()),
+    ]
+)
+
+
+def read_records(spark: SparkSession, root: str) -> DataFrame:
+    """All stored records; none before the first batch."""
+    if not path_exists(spark, records_path(root)):
+        return spark.createDataFrame([], RECORD_SCHEMA)
+    return spark.read.schema(RECORD_SCHEMA).parquet(records_path(root))
 
 
 def read_raw_log(spark: SparkSession, root: str) -> DataFrame:
-    full = T.StructType(list(RAW_LOG_SCHEMA.fields) + [T.StructField("ingest_month", T.StringType())])
-    path = f"{root}/raw_log"
-    try:
-        df = spark.read.schema(
-            T.StructType(list(full.fields) + [T.StructField("batch_id", T.LongType())])
-        ).option("basePath", path).parquet(f"{path}/batch_id=*")
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], RAW_LOG_SCHEMA)
-        raise
-    return df.select(*RAW_LOG_COLUMNS)
+    return raw_log_of(read_records(spark, root))
 
 
 def read_versions(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return _read(spark, f"{root}/versions/{table}", version_schema(TABLES[table])).drop("batch_id")
+    return versions_of(read_records(spark, root), TABLES[table])
 
 
 def read_event_log(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, f"{root}/event_log", EVENT_LOG_SCHEMA).drop("batch_id")
+    return event_log_of(read_records(spark, root))
 
 
 def read_dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, f"{root}/dead_letters", DEAD_LETTER_SCHEMA).drop("batch_id")
+    return dead_letters_of(read_records(spark, root))
 
 
-POSITIONS_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-    ]
+# ---------------------------------------------------------------- state from stored versions
+
+COMPACTED_SCHEMA = T.StructType(
+    [f for f in RECORD_SCHEMA.fields if f.name in ("primary_key", "is_deleted", "version", "kafka_offset")]
+    + [T.StructField(c.name, c.dtype) for c in all_columns()]
+    + [T.StructField("part", T.StringType())]
 )
 
 
-def written_positions(spark: SparkSession, root: str, before_batch: int) -> DataFrame:
-    """Positions already committed by batches before ``before_batch``."""
-    return _read(spark, f"{root}/positions", POSITIONS_SCHEMA).where(F.col("batch_id") < before_batch).drop("batch_id")
+def _compacted_path(root: str) -> str:
+    return f"{root}/compacted"
 
 
-def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Current state of ``table`` resolved from its written version log.
+def _compactions(spark: SparkSession, root: str) -> list[int]:
+    """Last batches of the finished compactions, one per compaction run."""
+    if not path_exists(spark, _compacted_path(root)):
+        return []
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_compacted_path(root))
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in found if path_exists(spark, f"{f.getPath()}/_SUCCESS")]
+    return sorted(int(n.removeprefix("upto=")) for n in names if n.startswith("upto="))
 
-    This is how marts run in production: the version log is typed Parquet
-    clustered by key, so resolving it is one scan of a table's own rows and
-    one top-1-per-key shuffle, with no JSON decoding.
+
+def stored_versions(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Typed versions that decide the state after batch ``upto`` (by default the last one), all tables.
+
+    The newest compaction that holds no later batch, plus the batches since.
+    """
+    rows = read_records(spark, root).where(~F.col("part").isin(FAILED, SKIPPED))
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    bases = [n for n in _compactions(spark, root) if upto is None or n <= upto]
+    if not bases:
+        return rows.select(*COMPACTED_SCHEMA.fieldNames())
+    base = read_compacted(spark, root, bases[-1])
+    later = rows.where(F.col("batch_id") > bases[-1]).select(*COMPACTED_SCHEMA.fieldNames())
+    return base.unionByName(later)
+
+
+def read_compacted(spark: SparkSession, root: str, upto: int) -> DataFrame:
+    """The compaction made after batch ``upto``: one row per table and key."""
+    return spark.read.schema(COMPACTED_SCHEMA).parquet(f"{_compacted_path(root)}/upto={upto}")
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    newest = Window.partitionBy("part", "primary_key").orderBy(F.desc("version"), F.desc("kafka_offset"))
+    return versions.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
+
+
+def compact(spark: SparkSession, root: str, upto: int) -> None:
+    """Store the winning version of every key after batch ``upto``, delete markers kept.
+
+    Builds on the compaction before.  The log itself stays as it is.
     """
-    from tidemark.operators.state import latest_state
+    winners = _winners(stored_versions(spark, root, upto))
+    (
+        winners.sortWithinPartitions("part", "primary_key")
+        .write.mode("overwrite").partitionBy("part").parquet(f"{_compacted_path(root)}/upto={upto}")
+    )
 
+
+def read_current(spark: SparkSession, root: str, table: str, upto: int | None = None) -> DataFrame:
+    """Current state of ``table`` after batch ``upto`` from its stored versions.
+
+    This is how marts run in production: typed Parquet, only the table's own
+    part and the columns in use, and no JSON decoding.
+    """
     spec = TABLES[table]
-    return latest_state(read_versions(spark, root, table), spec.key).select(*spec.state_schema.fieldNames())
+    versions = stored_versions(spark, root, upto).where(F.col("part") == table)
+    return latest_state(versions, spec.key).select(*spec.state_schema.fieldNames())

@@ -315,3 +315,8 @@ def spec(name: str) -> TableSpec:
         return TABLES[name]
     except KeyError:
         raise KeyError(f"not a captured table: {name}") from None
+
+
+def all_columns() -> list[Column]:
+    """The declared columns of all tables, each name once: a name has one type in every table."""
+    return list({c.name: c for spec in TABLES.values() for c in spec.columns}.values())

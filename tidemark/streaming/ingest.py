@@ -1,8 +1,7 @@
 """Continuous ingestion of the change topics.
 
 ``start_ingest`` runs a Structured Streaming query whose micro-batches are
-decoded once, typed against each record's own table, and written to the
-raw log, the ten version logs, the event log and the dead letters (see
+decoded, typed against each record's own table and written in one pass (see
 ``tidemark.sinks.changelog``).  Progress is recorded in the checkpoint only
 after ``foreachBatch`` returns, i.e. after every output is written.
 
@@ -10,27 +9,26 @@ Exactly-once output:
 
 * a retried micro-batch overwrites its own ``batch_id`` directories;
 * a record delivered again in a later micro-batch (overlapping dumps) is
-  dropped by an anti join against positions that earlier batches wrote,
-  read only within the batch's per-partition offset ranges so Parquet
-  statistics prune the lookup;
+  dropped by its offset.  What was seen is kept as ranges of offsets, not as
+  one row per record, and only ranges that meet the batch's own offsets are
+  looked at, so the lookup costs the same however old the stream is;
 * a restart resumes from the checkpoint with the same batch numbering.
 
-A running per-(table, op) event count is kept alongside, updated from the
+Running counts per table and operation are kept alongside, updated from the
 batch's newly written events only.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.decode import EVENT, decode
+from tidemark.operators.decode import decode
 from tidemark.operators.routing import with_typing_errors
 from tidemark.session import path_exists, run_clock
-from tidemark.sinks.changelog import write_batch, written_positions
+from tidemark.sinks.changelog import read_records, write_batch
 from tidemark.sources.messages import POSITION
 
 COUNTS_SCHEMA = T.StructType(
@@ -42,29 +40,51 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _offset_ranges(batch: DataFrame) -> list:
-    """Per topic partition: the batch's offset range (one row per partition)."""
-    return (
-        batch.groupBy("topic", "partition")
-        .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-        .collect()
-    )
+RANGE_SCHEMA = "topic string, partition int, lo long, hi long"
+# Offsets are handled in blocks of this many, so that one busy partition is many tasks' work.
+OFFSET_BLOCK = 100_000
+
+
+def offset_ranges(positions: DataFrame) -> DataFrame:
+    """The stretches of consecutive offsets (lo to hi) per topic partition, cut at block borders."""
+    block = F.expr(f"offset div {OFFSET_BLOCK}")
+    within = Window.partitionBy("topic", "partition", "_block").orderBy("offset")
+    numbered = positions.select(*POSITION).dropDuplicates(POSITION).withColumn("_block", block)
+    numbered = numbered.withColumn("_stretch", F.col("offset") - F.row_number().over(within))
+    found = numbered.groupBy("topic", "partition", "_block", "_stretch").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    return found.select("topic", "partition", "lo", "hi")
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges that touch or overlap made one."""
+    before = Window.partitionBy("topic", "partition").orderBy("lo", "hi")
+    reach = F.max("hi").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    marked = ranges.withColumn("_new", F.when(F.col("lo") <= reach + 1, 0).otherwise(1))
+    marked = marked.withColumn("_range", F.sum("_new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    return marked.groupBy("topic", "partition", "_range").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_range")
 
 
-def new_records(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """The batch's records minus positions already written by earlier batches."""
-    batch = batch.dropDuplicates(POSITION)
-    ranges = _offset_ranges(batch)
-    if not ranges or batch_id == 0:
-        return batch
-    cond = None
-    for r in ranges:
-        c = (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) & F.col("offset").between(
-            r["lo"], r["hi"]
-        )
-        cond = c if cond is None else cond | c
-    seen = written_positions(batch.sparkSession, root, batch_id).where(cond)
-    return batch.join(seen, POSITION, "left_anti")
+def _seen_path(root: str, batch_id: int) -> str:
+    return f"{root}/seen_offsets/batch_id={batch_id}"
+
+
+def seen_ranges(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """All offsets seen up to ``batch_id``, as ranges."""
+    if not path_exists(spark, _seen_path(root, batch_id)):
+        return spark.createDataFrame([], RANGE_SCHEMA)
+    return spark.read.schema(RANGE_SCHEMA).parquet(_seen_path(root, batch_id))
+
+
+def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The batch's records, one per position, whose offsets lie in none of the ranges ``seen``."""
+    extent = batch.groupBy("topic", "partition").agg(F.min("offset").alias("_first"), F.max("offset").alias("_last"))
+    near = seen.join(extent, ["topic", "partition"]).where("lo <= _last and hi >= _first")
+    near = near.select("topic", "partition", F.greatest("lo", "_first").alias("lo"), F.least("hi", "_last").alias("hi"))
+    blocks = near.withColumn("_block", F.explode(F.expr(f"sequence(lo div {OFFSET_BLOCK}, hi div {OFFSET_BLOCK})")))
+    records = batch.dropDuplicates(POSITION).withColumn("_block", F.expr(f"offset div {OFFSET_BLOCK}"))
+    same = [records[c] == blocks[c] for c in ("topic", "partition", "_block")]
+    inside = records["offset"].between(blocks["lo"], blocks["hi"])
+    return records.join(blocks, [*same, inside], "left_anti").drop("_block")
 
 
 def counts_path(root: str) -> str:
@@ -90,27 +110,19 @@ def read_running_counts(spark: SparkSession, root: str, batch_id: int | None = N
 def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Decode, type and write one micro-batch; idempotent per ``batch_id``."""
     spark = batch.sparkSession
-    clock = run_clock()
-    fresh = new_records(batch, root, batch_id)
-    typed = with_typing_errors(decode(fresh)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_batch(typed, root, batch_id, clock)
-        added = (
-            typed.where(F.col("outcome") == EVENT)
-            .groupBy("source_table", "op")
-            .agg(F.count(F.lit(1)).alias("events"))
-        )
-        previous = read_running_counts(spark, root, batch_id - 1) if batch_id > 0 else spark.createDataFrame(
-            [], COUNTS_SCHEMA
-        )
-        running = (
-            previous.unionByName(added)
-            .groupBy("source_table", "op")
-            .agg(F.sum("events").cast("bigint").alias("events"))
-        )
-        running.coalesce(1).write.mode("overwrite").parquet(f"{counts_path(root)}/batch_id={batch_id}")
-    finally:
-        typed.unpersist()
+    seen = seen_ranges(spark, root, batch_id - 1)
+    fresh = unseen(batch, seen) if batch_id > 0 else batch.dropDuplicates(POSITION)
+    write_batch(with_typing_errors(decode(fresh)), root, batch_id, run_clock())
+    # What follows reads a few narrow columns of what was just written.
+    written = read_records(spark, root).where(F.col("batch_id") == batch_id)
+    positions = written.select(*[F.col(f"kafka_{c}").alias(c) for c in POSITION])
+    added = offset_ranges(positions)
+    merged_ranges(seen.unionByName(added)).coalesce(1).write.mode("overwrite").parquet(_seen_path(root, batch_id))
+    counts = written.where(F.col("source_table").isNotNull()).groupBy("source_table", "op").agg(F.count(F.lit(1)).alias("events"))
+    if batch_id > 0:
+        counts = read_running_counts(spark, root, batch_id - 1).unionByName(counts)
+    running = counts.groupBy("source_table", "op").agg(F.sum("events").cast("bigint").alias("events"))
+    running.coalesce(1).write.mode("overwrite").parquet(f"{counts_path(root)}/batch_id={batch_id}")
 
 
 def start_ingest(
