@@ -45,8 +45,10 @@ def test_failures(spark):
         envelope("payments", "c", after={k: v for k, v in PAY.items() if k != "payment_id"}, source_ts=1),
         envelope("payments", "c", after=dict(PAY, payment_id=None), source_ts=1),
         dict(good, ts_ms="x"),
+        '{"a":1},{}] junk}',
+        '{"a":1}}',
     ])
-    assert [o for o, _ in got] == ["fail"] * 10
+    assert [o for o, _ in got] == ["fail"] * 12
     assert all(r.error for r in rows)
 
 

@@ -34,12 +34,15 @@ def parse_document(text: Column) -> Column:
 
     The reader stops after the first value and would ignore what follows, so
     the text is read as the first of two array elements: junk or a second
-    object behind it changes their number.
+    object behind it changes their number.  A text that closes that array
+    itself must also be readable as the only member of an object.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{JSON_MAP}>", strict)
     alone = F.get(F.filter(F.array(both), lambda found: F.size(found) == 2), F.lit(0))
-    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.get(alone, F.lit(0)))
+    only = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), JSON_MAP, strict)
+    whole = ~text.contains("]") | (F.size(only) == 1)
+    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}") & whole, F.get(alone, F.lit(0)))
 
 
 def member(obj: Column, name: str) -> Column:

@@ -21,12 +21,12 @@ from tidemark import session
 from tidemark.operators import decode as dec
 from tidemark.operators import state as st
 from tidemark.operators.routing import route_counts, split_failures as split_failures_of, with_typing_errors
-from tidemark.plans import health, history, marts, periods, profile, quality, reports, stock, views
+from tidemark.plans import health, history, marts, periods, profile, quality, reports, stock, views, warehouse
 from tidemark.sinks import changelog
 from tidemark.sources import messages as msgs
 from tidemark.sources.snapshot import snapshot_to_changes as encode_snapshot
 from tidemark.specs import FOREIGN_KEYS, TABLES, UNIQUE_CONSTRAINTS
-from tidemark.streaming import ingest, live
+from tidemark.streaming import ingest, live, totals
 
 
 # ---------------------------------------------------------------- inputs
@@ -625,3 +625,16 @@ def stream_events_by_table_op(spark, data_dir):
     )
     q.awaitTermination()
     return ingest.read_running_counts(spark, root)
+
+
+def stream_hourly_sales(spark, data_dir):
+    """Units and amount sold per product and hour of ordering, kept current from the stream."""
+    root = session.fresh_root(spark, "sales-live")
+    sales = totals.hourly_sales()
+    totals.start_totals(message_stream(spark, data_dir), root, f"{root}/_checkpoint", sales).awaitTermination()
+    return totals.read_totals(spark, root, sales)
+
+
+def daily_warehouse_load(spark, data_dir):
+    """Load the log day by day into stored versions; overview and failing checks after each day."""
+    return warehouse.load_days(messages(spark, data_dir), session.fresh_root(spark, "warehouse"))

@@ -57,3 +57,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any store that Spark reads."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def finished(spark: SparkSession, path: str) -> list[int]:
+    """Numbers n of the completely written datasets ``<path>/<name>=<n>``, ascending."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+    return sorted(int(n.split("=")[1]) for n in names if "=" in n and path_exists(spark, f"{path}/{n}/_SUCCESS"))

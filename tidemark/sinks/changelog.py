@@ -25,7 +25,7 @@ from tidemark.functions.typing import all_typed_columns
 from tidemark.operators.decode import EVENT, FAIL, SKIP
 from tidemark.operators.routing import DECODE_STAGE, TYPING_STAGE
 from tidemark.operators.state import latest_state
-from tidemark.session import path_exists
+from tidemark.session import finished, path_exists
 from tidemark.sources.messages import MESSAGE_SCHEMA
 from tidemark.specs import TABLES, TableSpec, all_columns
 
@@ -216,11 +216,13 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def read_records(spark: SparkSession, root: str) -> DataFrame:
-    """All stored records; none before the first batch."""
-    if not path_exists(spark, records_path(root)):
+def read_records(spark: SparkSession, root: str, batches: list[int] | None = None) -> DataFrame:
+    """The stored records of ``batches`` (by default all); none before the first batch."""
+    path = records_path(root)
+    if batches == [] or not path_exists(spark, path):
         return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.read.schema(RECORD_SCHEMA).parquet(records_path(root))
+    reader = spark.read.schema(RECORD_SCHEMA).option("basePath", path)
+    return reader.parquet(*([path] if batches is None else [f"{path}/batch_id={n}" for n in batches]))
 
 
 def read_raw_log(spark: SparkSession, root: str) -> DataFrame:
@@ -252,30 +254,21 @@ def _compacted_path(root: str) -> str:
     return f"{root}/compacted"
 
 
-def _compactions(spark: SparkSession, root: str) -> list[int]:
-    """Last batches of the finished compactions, one per compaction run."""
-    if not path_exists(spark, _compacted_path(root)):
-        return []
-    folder = spark._jvm.org.apache.hadoop.fs.Path(_compacted_path(root))
-    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
-    names = [f.getPath().getName() for f in found if path_exists(spark, f"{f.getPath()}/_SUCCESS")]
-    return sorted(int(n.removeprefix("upto=")) for n in names if n.startswith("upto="))
-
-
 def stored_versions(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
     """Typed versions that decide the state after batch ``upto`` (by default the last one), all tables.
 
-    The newest compaction that holds no later batch, plus the batches since.
+    The newest compaction that holds no later batch, plus the batches since;
+    only these are opened, so old batches cost nothing.
     """
-    rows = read_records(spark, root).where(~F.col("part").isin(FAILED, SKIPPED))
-    if upto is not None:
-        rows = rows.where(F.col("batch_id") <= upto)
-    bases = [n for n in _compactions(spark, root) if upto is None or n <= upto]
-    if not bases:
-        return rows.select(*COMPACTED_SCHEMA.fieldNames())
-    base = read_compacted(spark, root, bases[-1])
-    later = rows.where(F.col("batch_id") > bases[-1]).select(*COMPACTED_SCHEMA.fieldNames())
-    return base.unionByName(later)
+
+    def until(path: str) -> list[int]:
+        return [n for n in finished(spark, path) if upto is None or n <= upto]
+
+    base = max(until(_compacted_path(root)), default=None)
+    later = [n for n in until(records_path(root)) if base is None or n > base]
+    rows = read_records(spark, root, later).where(~F.col("part").isin(FAILED, SKIPPED))
+    rows = rows.select(*COMPACTED_SCHEMA.fieldNames())
+    return rows if base is None else read_compacted(spark, root, base).unionByName(rows)
 
 
 def read_compacted(spark: SparkSession, root: str, upto: int) -> DataFrame:
@@ -300,12 +293,19 @@ def compact(spark: SparkSession, root: str, upto: int) -> None:
     )
 
 
-def read_current(spark: SparkSession, root: str, table: str, upto: int | None = None) -> DataFrame:
-    """Current state of ``table`` after batch ``upto`` from its stored versions.
+def read_state(spark: SparkSession, root: str, tables: list[str], upto: int | None = None) -> dict[str, DataFrame]:
+    """Current state of ``tables`` after batch ``upto``, as ``current_state`` gives it from raw messages.
 
-    This is how marts run in production: typed Parquet, only the table's own
+    This is how marts run in production: typed Parquet, only a table's own
     part and the columns in use, and no JSON decoding.
     """
-    spec = TABLES[table]
-    versions = stored_versions(spark, root, upto).where(F.col("part") == table)
-    return latest_state(versions, spec.key).select(*spec.state_schema.fieldNames())
+    versions, specs = stored_versions(spark, root, upto), {t: TABLES[t] for t in tables}
+    return {
+        t: latest_state(versions.where(F.col("part") == t), s.key).select(*s.state_schema.fieldNames())
+        for t, s in specs.items()
+    }
+
+
+def read_current(spark: SparkSession, root: str, table: str, upto: int | None = None) -> DataFrame:
+    """Current state of one table from its stored versions."""
+    return read_state(spark, root, [table], upto)[table]

@@ -114,7 +114,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     fresh = unseen(batch, seen) if batch_id > 0 else batch.dropDuplicates(POSITION)
     write_batch(with_typing_errors(decode(fresh)), root, batch_id, run_clock())
     # What follows reads a few narrow columns of what was just written.
-    written = read_records(spark, root).where(F.col("batch_id") == batch_id)
+    written = read_records(spark, root, [batch_id])
     positions = written.select(*[F.col(f"kafka_{c}").alias(c) for c in POSITION])
     added = offset_ranges(positions)
     merged_ranges(seen.unionByName(added)).coalesce(1).write.mode("overwrite").parquet(_seen_path(root, batch_id))
