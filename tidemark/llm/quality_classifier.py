@@ -41,7 +41,8 @@ def word_form(word: str) -> int:
     return zlib.crc32(word[:12].encode())
 
 
-_FORMS = Remembered(word_form)
+# A small table: it stays in memory as long as the worker does.
+_FORMS = Remembered(word_form, limit=100_000)
 
 
 def indicators(text: str) -> np.ndarray:
