@@ -39,7 +39,7 @@ def runs_for(recall: float, threshold: float = THRESHOLD, depth: int = DEPTH) ->
 
 
 RUNS = runs_for(RECALL)
-_HASHES = Remembered(lambda word: xxhash.xxh64_intdigest(word), 400_000)
+_HASHES = Remembered(lambda word: xxhash.xxh64_intdigest(word), 100_000)
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, RUNS * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
