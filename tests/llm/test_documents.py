@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -162,6 +163,36 @@ def test_wrappers_and_titles_of_articles_stay():
         assert page_text.main_text(page, set()) == "Title\nBy\nText", wrapper
 
 
+def test_names_inside_an_article_tell_of_its_contents():
+    # Made-up article whose headings are named for what they say.
+    parts = ["<h2 id='related-work'>Related</h2>", "<h2 id='social-impact'>Impact</h2>", "<p class='notice'>Note</p>", "<section data-id='ad'>Data</section>"]
+    inside = "<p>Text</p>" + "".join(parts) + "<div class='ad'>Buy</div>"
+    assert page_text.main_text(f"<article>{inside}</article>", set()) == "Text\nRelated\nImpact\nNote\nData"
+    assert page_text.main_text(f"<div>{inside}</div>", set()) == "Text\nRelated\nImpact\nData"
+
+
+def test_a_short_article_comes_without_the_site_text():
+    site = "<div>" + "Unmarked text of the site. " * 50 + "</div>"
+    teaser = "<div class='related'><article>Other page</article></div><article class='comment'>Reader</article>"
+    assert page_text.main_text(f"{site}<article>Short</article>{site}{teaser}", set()) == "Short"
+
+
+def test_long_templates_go_from_short_pages_and_pages_without_id(spark):
+    legal = "<div>" + "Legal text. " * 50 + "</div>"
+    rows = [(i if i % 2 else None, "http://site.example/", f"<body>{legal}<div>Own {i}</div></body>") for i in range(8)]
+    # Pages that have nothing but what recurs keep it.
+    rows += [(20 + i, "http://copies.example/", f"<!-- {i} --><body><div>Same text</div></body>") for i in range(6)]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r.text for r in found) == sorted([f"Own {i}" for i in range(8)] + ["Same text"] * 6)
+
+
+def test_broken_pages_take_time_by_their_length():
+    start = time.monotonic()
+    for page in ("<a " * 200_000, "<div>" * 100_000 + "x", "<div>" * 50_000 + "</p>" * 50_000, "<article>" * 50_000, "<a \"'" * 100_000):
+        page_text.main_text("Text<p>" + page, set())
+    assert time.monotonic() - start < 20
+
+
 def test_language_from_text_and_from_signs_alone(spark):
     words = {"en": "the house and the garden with this that there ", "de": "das haus und der garten mit nicht auch schon "}
     docs = spark.createDataFrame([(w * 5, lang) for lang, w in words.items()] * 10, "text string, lang string")
