@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import time
@@ -10,6 +11,7 @@ from collections import Counter
 import numpy as np
 
 from tidemark.llm import embedding_join, jaccard_join, language_id, links, page_text, quality_classifier, quality_rules
+from tidemark.llm.storage import stored
 
 DOCUMENT = "doc_id long, text string, lang string, n_words string"
 
@@ -36,8 +38,9 @@ def test_rule_counts_equal_plain_counting(spark):
     texts = [None, "", "  \n\t", "a b c a b c d", "a a a a a", "x\ny\nx\n \n", "Ünï #1 $2 |%", "tick tock " * 4000]
     texts += [" ".join(rnd.choices(["a", "b", "c,", "D#", "e\n"], k=rnd.randint(0, 80))) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, "en", "x") for i, t in enumerate(texts)], DOCUMENT)
-    measured = quality_rules.measure(docs)
-    judged = quality_rules.judge(measured, quality_rules.language_references(measured)).collect()
+    common = quality_rules.common_words(docs)
+    measured = quality_rules.measure(docs, common)
+    judged = quality_rules.judge(measured, quality_rules.language_references(measured, common)).collect()
     assert len(judged) == len(texts)
     for r in judged:
         words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
@@ -60,13 +63,48 @@ def test_copies_do_not_move_the_usual_shares(spark):
     shout = prose(rnd, 200).upper().split()
     near = [" ".join(f"NEW{i}" if rnd.random() < 0.02 else w for w in shout) for i in range(60)]
     copies = [(100 + i, text, "en", "x") for i, text in enumerate([" ".join(shout)] * 60 + near)]
-    measured = quality_rules.measure(spark.createDataFrame(own + copies, DOCUMENT)).localCheckpoint()
-    references = quality_rules.language_references(measured)
+    docs = spark.createDataFrame(own + copies, DOCUMENT)
+    common = quality_rules.common_words(docs)
+    assert {"the", "of", "and", "to", "in"} <= set(common["en"])
+    measured = stored(quality_rules.measure(docs, common), "measured")
+    references = quality_rules.language_references(measured, common)
     assert references["en"]["q_classes"][0] < 0.1
     kept = {r.doc_id for r in quality_rules.judge(measured, references).where("kept").collect()}
     assert kept == set(range(30))
 
 
+def test_every_language_with_documents_has_a_reference(spark):
+    rnd = random.Random(8)
+    little = {"en": "the of and to in is", "it": "di che il la un per", "xx": "qa qe qi qo qu qy"}
+
+    def text(lang, n=200):
+        rare = ["".join(rnd.choices("abcdefgh", k=6)) for _ in range(n)]
+        return " ".join(rnd.choice(little[lang].split()) if rnd.random() < 0.4 else w for w in rare)
+
+    rows = [(i, text(lang), lang, "x") for i, lang in enumerate(["en"] * 200 + ["it"] * 30 + ["xx"] * 5)]
+    # Made-up word lists without any common word.
+    rows += [(900 + i, " ".join("".join(rnd.choices("abcdefgh", k=6)) for _ in range(300)), lang, "x") for i, lang in enumerate(["en", "it", None])]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    common = quality_rules.common_words(docs)
+    assert set(common) == {"en", "it"} and all(set(little[x].split()) <= set(common[x]) for x in common)
+    measured = stored(quality_rules.measure(docs, common), "measured")
+    references = quality_rules.language_references(measured, common)
+    judged = {r.doc_id: r for r in quality_rules.judge(measured, references).collect()}
+    assert {i for i, r in judged.items() if r.kept} == set(range(235))
+
+    def distance(p, q):
+        return math.sqrt(sum(x * math.log2(2 * x / (x + y)) for a in (p, q) for x, y in zip(a, q if a is p else p) if x > 0) / 2)
+
+    vocabulary = sorted({w for words in common.values() for w in words})
+    for doc_id, words in [(r[0], r[1].split()) for r in rows[::10]]:
+        shares = [words.count(w) / len(words) for w in vocabulary]
+        shares.append(1 - sum(shares))
+        nearest = min(distance(shares, usual["q_common"]) for usual in references.values())
+        assert abs(judged[doc_id].word_distance - nearest) < 1e-6
+    empty = docs.limit(0)
+    assert quality_rules.common_words(empty) == {} and quality_rules.judge(quality_rules.measure(empty, {}), {}).collect() == []
+
+
 def test_jaccard_join_equals_brute_force(spark):
     rnd = random.Random(3)
     texts = [None, "", "two words", "two words", "two word"]

@@ -3,9 +3,10 @@
 A document is measured by simple counts and by two histograms: shares of
 character classes and of common words.  Each histogram is compared with the
 usual one of each language by the Jensen-Shannon distance; a document far from
-every language is rejected.  The usual shares are medians over the documents
-of a language, so a minority of bad documents does not move them.  Copies and
-near copies count as one document there, however many there are.
+every language is rejected.  The common words are learned from the documents of
+each language, and the usual shares are medians over them, so a minority of bad
+documents does not move either.  Copies and near copies count as one document
+there, however many there are.
 """
 
 from __future__ import annotations
@@ -15,13 +16,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most common words of each language.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "is", "that", "for", "was", "on"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "ist", "nicht"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "que"],
-    "es": ["de", "la", "que", "el", "en", "y", "los", "se", "del", "un"],
-}
+# A language is known by so many of its most common words.
+COMMON_WORDS = 10
+# Languages with fewer documents than this have no reference.
+MIN_DOCUMENTS = 20
+# Documents are dealt into so many parts, near copies into the same one; a common word is common in most parts.
+PARTS = 5
 # Character classes as Java patterns; the rest, small letters mostly, is a class too.
 CHARACTER_CLASSES = [r"\p{Lu}", r"\p{Nd}", r"""[.,;:!?'"()\-]""", r"[#*$%&|<>]"]
 _SMALL_LETTERS = "[a-zß-öø-ÿ]+"
@@ -37,7 +37,32 @@ SCATTER = 1.5
 MARKS = 8
 
 _SPACE = r"[ \t-\r]+"
-_VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words})
+
+CommonWords = dict[str, list[str]]
+
+
+def common_words(docs: DataFrame, min_words: int = MIN_WORDS) -> CommonWords:
+    """Language -> its most common words, by the median of their shares in ``PARTS`` parts of its documents."""
+    sizes = docs.where("lang is not null").groupBy("lang").count().where(F.col("count") >= MIN_DOCUMENTS)
+    languages = [r.lang for r in sizes.select("lang").collect()]  # one row per language in use
+    words = docs.where(F.col("lang").isin(languages)).select("lang", F.array_remove(F.split("text", _SPACE), "").alias("words"))
+    # Near copies share most passages, and so the least hash of all of them.
+    least = F.expr("""
+        array_min(transform(slice(words, 1, size(words) - 4),
+            (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2), get(words, i + 3), get(words, i + 4))))""")
+    dealt = words.where(F.size("words") >= max(min_words, 5)).withColumn("part", F.pmod(least, F.lit(PARTS)))
+    top = dealt.select("lang", "part", F.explode("words").alias("word")).groupBy("lang", "part").agg(
+        F.expr(f"approx_top_k(word, {5 * COMMON_WORDS}, 20000)").alias("top"), F.count("*").alias("n")
+    )
+    shares = top.select("lang", "n", F.inline("top")).groupBy("lang", "item").agg(F.sort_array(F.collect_list(F.col("count") / F.col("n")), False).alias("shares"))
+    median = F.get("shares", F.lit(PARTS // 2))
+    ranked = shares.select("lang", F.struct((-median).alias("less"), "item").alias("word")).where(F.col("word.less").isNotNull() & F.col("item").rlike(r"\p{L}"))
+    best = ranked.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list("word")), 1, COMMON_WORDS).alias("words"))
+    return {r.lang: [w.item for w in r.words] for r in best.collect()}
+
+
+def _vocabulary(common: CommonWords) -> list[str]:
+    return sorted({w for words in common.values() for w in words})
 
 
 def _length_of(text: Column, pattern: str) -> Column:
@@ -48,13 +73,13 @@ def _length_of(text: Column, pattern: str) -> Column:
 
 def _shares(counts: list[Column], total: Column) -> Column:
     """The counts and what is left of ``total``, each as a share of it."""
-    rest = F.greatest(total - sum(counts[1:], counts[0]), F.lit(0))
+    rest = F.greatest(total - sum(counts, F.lit(0)), F.lit(0))
     return F.array(*(F.coalesce(F.try_divide(c, total), F.lit(0.0)) for c in [*counts, rest]))
 
 
-def with_histograms(docs: DataFrame) -> DataFrame:
+def with_histograms(docs: DataFrame, common: CommonWords) -> DataFrame:
     """``docs`` with its words and counts in ``q_`` columns, and the shares ``q_classes`` and ``q_common``."""
-    text = F.coalesce(F.col("text"), F.lit(""))
+    text, vocabulary = F.coalesce(F.col("text"), F.lit("")), _vocabulary(common)
     # All that is counted by class is in the short rest without small letters.
     docs = docs.withColumns({
         "q_words": F.array_remove(F.split(text, _SPACE), ""),
@@ -62,14 +87,14 @@ def with_histograms(docs: DataFrame) -> DataFrame:
     })
     docs = docs.withColumns({
         "q_signs": F.regexp_replace("q_rest", _SPACE, ""),
-        "q_matched": F.filter("q_words", lambda w: w.isin(_VOCABULARY)),
+        "q_matched": F.filter("q_words", lambda w: w.isin(vocabulary)),
     })
     docs = docs.withColumns({
         "q_word_chars": (F.length(text) - F.length("q_rest") + F.length("q_signs")).cast("long"),
         "q_counts": F.array(*(_length_of(F.col("q_signs"), c) for c in CHARACTER_CLASSES)),
     })
     classes = [F.col("q_counts")[i] for i in range(len(CHARACTER_CLASSES))]
-    times = [F.size("q_matched") - F.size(F.array_remove("q_matched", w)) for w in _VOCABULARY]
+    times = [F.size("q_matched") - F.size(F.array_remove("q_matched", w)) for w in vocabulary]
     return docs.withColumns({
         "q_symbols": classes[-1],
         "q_classes": _shares(classes, F.col("q_word_chars")),
@@ -77,18 +102,19 @@ def with_histograms(docs: DataFrame) -> DataFrame:
     }).drop("q_counts", "q_matched", "q_rest", "q_signs")
 
 
-def language_references(measured: DataFrame, min_words: int = MIN_WORDS) -> dict[str, dict[str, list[float]]]:
+def language_references(measured: DataFrame, common: CommonWords, min_words: int = MIN_WORDS) -> dict[str, dict[str, list[float]]]:
     """Language -> usual shares of character classes and common words, over its different documents.
 
-    ``measured`` is the result of ``measure`` on documents with a column
-    ``lang``.  Languages without common words listed here have no reference.
+    ``measured`` is the result of ``measure`` with the same common words on
+    documents with a column ``lang``.  Languages without common words or with
+    fewer than ``MIN_DOCUMENTS`` different documents have no reference.
     Of documents that share a mark only the first by text hash can count.
     """
-    sizes = {"q_classes": len(CHARACTER_CLASSES) + 1, "q_common": len(_VOCABULARY) + 1}
+    sizes = {"q_classes": len(CHARACTER_CLASSES) + 1, "q_common": len(_vocabulary(common)) + 1}
     medians = [
         F.percentile_approx(F.col(name)[i], 0.5, 1000).alias(f"{name}_{i}") for name, n in sizes.items() for i in range(n)
     ]
-    known = measured.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= min_words))
+    known = measured.where(F.col("lang").isin(list(common)) & (F.col("n_words") >= min_words))
     known = known.select("lang", F.col("q_digest").alias("digest"), "q_marks", *sizes)
     # The outer form adds no filter on the marks, which would compute them again for every word.
     mark = F.explode_outer("q_marks").alias("mark")
@@ -97,7 +123,8 @@ def language_references(measured: DataFrame, min_words: int = MIN_WORDS) -> dict
     first = owners.where("count = owner.n").select("lang", "owner.digest")
     different = known.drop("q_marks").dropDuplicates(["lang", "digest"]).join(first, ["lang", "digest"], "left_semi")
     found = {}
-    for row in different.groupBy("lang").agg(*medians).collect():  # one row per listed language
+    usual_shares = different.groupBy("lang").agg(F.count("*").alias("documents"), *medians)
+    for row in usual_shares.where(F.col("documents") >= MIN_DOCUMENTS).collect():  # one row per language in use
         found[row.lang] = {}
         for name, n in sizes.items():
             usual = [row[f"{name}_{i}"] for i in range(n)]
@@ -130,7 +157,7 @@ def _repeated_words() -> Column:
             a -> a.n)""")
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, common: CommonWords) -> DataFrame:
     """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, the histograms, ``q_digest`` and ``q_marks``.
 
     ``q_digest``: the text's hash.  ``q_marks``: that and the least hashes of its nine-word passages.
@@ -139,7 +166,7 @@ def measure(docs: DataFrame) -> DataFrame:
     hashes = F.expr("""
         transform(slice(q_words, 1, greatest(size(q_words) - 2, 0)),
             (w, i) -> xxhash64(w, get(q_words, i + 1), get(q_words, i + 2)))""")
-    docs = with_histograms(docs).withColumns({"q_hashes": hashes, "q_lines": lines})
+    docs = with_histograms(docs, common).withColumns({"q_hashes": hashes, "q_lines": lines})
     # Sorting brings equal windows together; texts without any skip it.
     docs = docs.withColumn("q_windows", F.expr("""
         CASE WHEN size(array_distinct(q_hashes)) < size(q_hashes)
@@ -163,7 +190,7 @@ def judge(measured: DataFrame, references: dict[str, dict[str, list[float]]], mi
     ``base_failed``: fewer than 50 words, or more than half of the words in
     repeated three-word windows.  ``kept``: not that, and close enough to some
     language in both histograms.  Documents of fewer than ``min_words`` words
-    are not judged by distance, nor is anything without references.
+    are not judged by distance, nor are those whose ``lang`` has no reference.
 
     Defined cases: a null text has no words and fails; equal rows are judged
     alike; an empty table gives no rows.  Columns with the names of the new
@@ -182,6 +209,7 @@ def judge(measured: DataFrame, references: dict[str, dict[str, list[float]]], mi
     far = (F.col("character_distance") > MAX_CHARACTER_DISTANCE + scatter) | (
         F.col("word_distance") > MAX_WORD_DISTANCE + scatter
     )
+    known = F.col("lang").isNull() | F.col("lang").isin(list(references))
     return (
         measured.withColumn("q_nearest", nearest)
         .withColumns({
@@ -189,6 +217,6 @@ def judge(measured: DataFrame, references: dict[str, dict[str, list[float]]], mi
             "word_distance": F.col("q_nearest.word"),
             "base_failed": failed,
         })
-        .withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < min_words) | ~far))
+        .withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < min_words) | ~known | ~far))
         .drop("q_nearest", "q_common", "q_classes", "q_digest", "q_marks")
     )

@@ -80,8 +80,9 @@ RULE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_w
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document, with its distances from the nearest language."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    measured = stored(quality_rules.measure(docs).drop("text"), "quality-rules")
-    judged = quality_rules.judge(measured, quality_rules.language_references(measured))
+    common = quality_rules.common_words(docs)
+    measured = stored(quality_rules.measure(docs, common).drop("text"), "quality-rules")
+    judged = quality_rules.judge(measured, quality_rules.language_references(measured, common))
     return judged.select("doc_id", *RULE_COLUMNS, "character_distance", "word_distance")
 
 
