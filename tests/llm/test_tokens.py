@@ -15,7 +15,7 @@ from tidemark.llm.packing import best_two_fit, cut, pack
 from tidemark.llm.pieces import PieceModel, encode_pieces, worker_table
 from tidemark.llm.token_counts import TrieCounts, count_tokens
 from tidemark.llm.token_store import Boundaries, read_tokens, write_tokens
-from tidemark.llm.words import WordEncoder, tokenizer_path
+from tidemark.llm.words import Remembered, WordEncoder, tokenizer_path
 
 PARTS = [" ", "  ", "\n", "\t", "a", "The", "the", "ing", "É", "é", "ß", "日本", "😀", "▁", ".", "...", "007", "'s", "<s>", "-", "\x00", " ", "İ", "é"]
 TEXTS = [None, "", " ", "one two, three.", "One two\nthree  four's", "wort " * 3000, "x" * 5000, "é日本😀 \n\n ok"]
@@ -114,3 +114,11 @@ def test_best_two_fit_uses_every_piece_once():
     assert bins <= 1.02 * (counts @ np.arange(101)) / 100 + 1
     # 6 + 3 leaves a gap of 1; two pieces of 2 fill it.
     assert sorted(next(best_two_fit(np.array([0, 0, 2, 1, 0, 0, 1, 0, 0, 0, 0]), 10))[0]) == [2, 2, 6]
+
+
+def test_a_worker_fills_one_word_table_at_a_time():
+    lengths, capitals = Remembered(len, limit=2), Remembered(str.upper, limit=2)
+    assert [lengths[w] for w in ("a", "bb", "ccc", "a")] == [1, 2, 3, 1]
+    assert len(lengths) + len(lengths.older) <= 4
+    assert capitals["a"] == "A" and not lengths and not lengths.older
+    assert lengths["bb"] == 2

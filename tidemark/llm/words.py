@@ -14,14 +14,25 @@ class Remembered(dict):
     """word -> made value, for the words met lately.
 
     At ``limit`` words the table starts afresh and keeps the last one beside
-    it, so common words stay known and memory stays bounded.
+    it, so common words stay known and memory stays bounded.  A worker fills
+    one table at a time: what an earlier job left in another one is forgotten.
     """
 
+    in_use: Remembered | None = None
+
     def __init__(self, make: Callable, limit: int = 600_000):
         super().__init__()
         self.make, self.limit, self.older = make, limit, {}
 
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
     def __missing__(self, word):
+        if Remembered.in_use is not self:
+            if Remembered.in_use is not None:
+                Remembered.in_use.forget()
+            Remembered.in_use = self
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
