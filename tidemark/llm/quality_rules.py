@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 # A language is known by so many of its most common words.
 COMMON_WORDS = 10
+# The most common words of a language are short ones; longer ones are not counted.
+LONGEST = 6
 # Languages with fewer documents than this have no reference.
 MIN_DOCUMENTS = 20
 # Documents are dealt into so many parts, near copies into the same one; a common word is common in most parts.
@@ -42,16 +44,15 @@ CommonWords = dict[str, list[str]]
 
 
 def common_words(docs: DataFrame, min_words: int = MIN_WORDS) -> CommonWords:
-    """Language -> its most common words, by the median of their shares in ``PARTS`` parts of its documents."""
+    """Language -> its most common short words, by the median of their shares in ``PARTS`` parts of its documents."""
     sizes = docs.where("lang is not null").groupBy("lang").count().where(F.col("count") >= MIN_DOCUMENTS)
     languages = [r.lang for r in sizes.select("lang").collect()]  # one row per language in use
     words = docs.where(F.col("lang").isin(languages)).select("lang", F.array_remove(F.split("text", _SPACE), "").alias("words"))
-    # Near copies share most passages, and so the least hash of all of them.
-    least = F.expr("""
-        array_min(transform(slice(words, 1, size(words) - 4),
-            (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2), get(words, i + 3), get(words, i + 4))))""")
-    dealt = words.where(F.size("words") >= max(min_words, 5)).withColumn("part", F.pmod(least, F.lit(PARTS)))
-    top = dealt.select("lang", "part", F.explode("words").alias("word")).groupBy("lang", "part").agg(
+    # Near copies share most long words, and so mostly the least hash of them.
+    least = F.array_min(F.transform("words", lambda w: F.when(F.length(w) >= LONGEST, F.xxhash64(w))))
+    dealt = words.where(F.size("words") >= min_words).withColumn("part", F.coalesce(F.pmod(least, F.lit(PARTS)), F.lit(0)))
+    each = dealt.select("lang", "part", F.explode("words").alias("word")).where(F.length("word") <= LONGEST)
+    top = each.groupBy("lang", "part").agg(
         F.expr(f"approx_top_k(word, {5 * COMMON_WORDS}, 20000)").alias("top"), F.count("*").alias("n")
     )
     shares = top.select("lang", "n", F.inline("top")).groupBy("lang", "item").agg(F.sort_array(F.collect_list(F.col("count") / F.col("n")), False).alias("shares"))
