@@ -25,6 +25,12 @@ def test_parquet_scan_reads_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<topic:string,offset:bigint,value:binary>" in plan
 
 
+def test_copies_are_removed_without_sorting_whole_input_files(spark, sf_small):
+    for job in (q.read_changes,):
+        before_shuffle = _plan(job(spark, sf_small)).split("Exchange")[-1]
+        assert "Scan parquet" in before_shuffle and "Sort" not in before_shuffle, job.__name__
+
+
 def test_top_k_reports(spark, sf_small):
     for job in (q.recent_orders, q.recent_payments, q.top_products):
         plan = q.__dict__[job.__name__](spark, sf_small)._jdf.queryExecution().sparkPlan().toString()

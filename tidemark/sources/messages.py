@@ -80,9 +80,11 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
     Rows sharing a position are byte-identical copies from overlapping
-    dumps, so any one of them represents the message.
+    dumps, so any one of them represents the message.  Records are dealt out
+    by position first: copies then meet in small partitions, and no task that
+    reads a large file has to sort all of its payloads.
     """
-    return messages.dropDuplicates(POSITION)
+    return messages.repartition(*POSITION).dropDuplicates(POSITION)
 
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
