@@ -26,7 +26,7 @@ def test_parquet_scan_reads_only_needed_columns(spark, sf_small):
 
 
 def test_copies_are_removed_without_sorting_whole_input_files(spark, sf_small):
-    for job in (q.read_changes,):
+    for job in (q.read_changes, q.typed_records, q.row_image, q.canonical_images, q.change_history):
         before_shuffle = _plan(job(spark, sf_small)).split("Exchange")[-1]
         assert "Scan parquet" in before_shuffle and "Sort" not in before_shuffle, job.__name__
 

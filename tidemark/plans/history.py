@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.envelope import member, parse_object
 from tidemark.operators.state import latest_state, live_rows, typed_versions
-from tidemark.sources.messages import POSITION
+from tidemark.sources.messages import POSITION, distinct_messages
 from tidemark.operators import decode as decode_sql
 from tidemark.operators import state as state_sql
 from tidemark.specs import MONEY_SUM, spec as spec_of
@@ -31,7 +31,7 @@ def _bucket(version_col: str = "version"):
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset) of decoded events."""
-    return events.dropDuplicates(POSITION)
+    return distinct_messages(events)
 
 
 def change_history(events: DataFrame, table: str = "payments", column: str = "payment_status") -> DataFrame:

@@ -101,7 +101,7 @@ def canonical_images(spark, data_dir):
 
 def typed_rows(spark, data_dir):
     """Payment events typed onto the declared payment columns."""
-    ev = events(spark, data_dir, ["payments"]).dropDuplicates(msgs.POSITION)
+    ev = msgs.distinct_messages(events(spark, data_dir, ["payments"]))
     rows = st.typed_versions(
         ev, TABLES["payments"], extra=[F.col("topic").alias("kafka_topic"), F.col("partition").alias("kafka_partition")]
     )
@@ -371,7 +371,7 @@ def dead_letters(spark, data_dir):
 def route_tables(spark, data_dir):
     """Write one dataset per captured table and count the events routed to each."""
     root = session.fresh_root(spark, "routes")
-    ev = events(spark, data_dir).dropDuplicates(msgs.POSITION)
+    ev = msgs.distinct_messages(events(spark, data_dir))
     ev.select(*msgs.MESSAGE_COLUMNS, "source_table").write.partitionBy("source_table").parquet(f"{root}/routed")
     schema = T.StructType(list(msgs.MESSAGE_SCHEMA.fields) + [T.StructField("source_table", T.StringType())])
     routed = spark.read.schema(schema).parquet(f"{root}/routed")

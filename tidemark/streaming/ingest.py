@@ -29,7 +29,7 @@ from tidemark.operators.decode import decode
 from tidemark.operators.routing import with_typing_errors
 from tidemark.session import path_exists, run_clock
 from tidemark.sinks.changelog import read_records, write_batch
-from tidemark.sources.messages import POSITION
+from tidemark.sources.messages import POSITION, distinct_messages
 
 COUNTS_SCHEMA = T.StructType(
     [
@@ -81,7 +81,7 @@ def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     near = seen.join(extent, ["topic", "partition"]).where("lo <= _last and hi >= _first")
     near = near.select("topic", "partition", F.greatest("lo", "_first").alias("lo"), F.least("hi", "_last").alias("hi"))
     blocks = near.withColumn("_block", F.explode(F.expr(f"sequence(lo div {OFFSET_BLOCK}, hi div {OFFSET_BLOCK})")))
-    records = batch.dropDuplicates(POSITION).withColumn("_block", F.expr(f"offset div {OFFSET_BLOCK}"))
+    records = distinct_messages(batch).withColumn("_block", F.expr(f"offset div {OFFSET_BLOCK}"))
     same = [records[c] == blocks[c] for c in ("topic", "partition", "_block")]
     inside = records["offset"].between(blocks["lo"], blocks["hi"])
     return records.join(blocks, [*same, inside], "left_anti").drop("_block")
@@ -111,7 +111,7 @@ def process_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Decode, type and write one micro-batch; idempotent per ``batch_id``."""
     spark = batch.sparkSession
     seen = seen_ranges(spark, root, batch_id - 1)
-    fresh = unseen(batch, seen) if batch_id > 0 else batch.dropDuplicates(POSITION)
+    fresh = unseen(batch, seen) if batch_id > 0 else distinct_messages(batch)
     write_batch(with_typing_errors(decode(fresh)), root, batch_id, run_clock())
     # What follows reads a few narrow columns of what was just written.
     written = read_records(spark, root, [batch_id])
