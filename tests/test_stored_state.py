@@ -51,6 +51,19 @@ def test_daily_loads_end_in_the_state_of_the_whole_log(spark, days, scratch, mon
     assert again == [loaded[1]] and stored() == before
 
 
+def test_a_daily_load_opens_the_files_of_its_day_only(spark, days, scratch, monkeypatch):
+    given, load_day = [], warehouse.load_day
+
+    def watched(messages, root, day, clock):
+        given.append((day, {r.day for r in messages.select(F.to_date("timestamp").alias("day")).collect()}))
+        return load_day(messages, root, day, clock)
+
+    monkeypatch.setattr(warehouse, "load_day", watched)
+    wanted = [dt.date(2024, 3, 2), dt.date(2024, 3, 4)]
+    warehouse.load_days(days, scratch, wanted)
+    assert given == [(day, {day}) for day in wanted]
+
+
 def test_hourly_sales_take_back_old_shares(spark, scratch, data_root, monkeypatch):
     monkeypatch.setattr(totals, "COMPACT_EVERY", 2)
     log = spark.read.parquet(os.path.join(data_root, "odd", "change_messages.parquet")).where("topic like '%order_items'")

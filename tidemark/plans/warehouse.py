@@ -9,6 +9,7 @@ overwrites what that day wrote and gives the same figures.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,16 +70,27 @@ def message_days(messages: DataFrame) -> list[dt.date]:
     return [r.day for r in messages.select(F.to_date("timestamp").alias("day")).distinct().orderBy("day").collect()]
 
 
+def split_by_day(messages: DataFrame, root: str, days: list[dt.date]) -> DataFrame:
+    """The messages of ``days`` with their UTC date as ``day``, stored by it: reading one day opens that day's files only."""
+    path = f"{root}/incoming/{uuid.uuid4().hex}"
+    dated = messages.withColumn("day", F.to_date("timestamp")).where(F.col("day").isin(days))
+    dated.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    return messages.sparkSession.read.schema(dated.schema).parquet(path)
+
+
 def load_days(messages: DataFrame, root: str, days: list[dt.date] | None = None) -> DataFrame:
     """Load ``days`` (by default all) in order, compacting every ``COMPACT_EVERY_DAYS`` loads.
 
-    A day's figures read only what was stored up to it, so they are computed
+    The log is read once and split by day, however many days it has.  A day's
+    figures read only what was stored up to it, so they are computed
     while the next days load.
     """
     spark, clock, found = messages.sparkSession, run_clock(), []
+    days = days or message_days(messages)
+    by_day = split_by_day(messages, root, days)
     with ThreadPoolExecutor(FIGURES_AT_ONCE) as pool:
-        for n, day in enumerate(days or message_days(messages), 1):
-            counts = load_day(messages, root, day, clock)
+        for n, day in enumerate(days, 1):
+            counts = load_day(by_day.where(F.col("day") == day).drop("day"), root, day, clock)
             found.append((day, counts, pool.submit(figures_after, spark, root, day, clock)))
             if n % COMPACT_EVERY_DAYS == 0:
                 changelog.compact(spark, root, batch_of(day))
