@@ -126,6 +126,19 @@ def test_jaccard_join_equals_brute_force(spark):
     assert jaccard_join.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_pairs_in_groups_that_stay_large_are_found(spark, monkeypatch):
+    monkeypatch.setattr(links, "BLOCK", 5)  # so that small groups are dealt into blocks
+    monkeypatch.setattr(jaccard_join, "RUNS", 1)  # so that each pair has one chance to meet
+    # The least hash of 42 of these 48 texts is that of one shared shingle.
+    shared = " ".join(f"both{i}" for i in range(90))
+    rows = []
+    for pair in range(24):
+        own = " ".join(f"own{pair}x{i}" for i in range(110))
+        rows += [(2 * pair, f"{shared} {own} first"), (2 * pair + 1, f"{shared} {own} second")]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == [(i, i - i % 2, 1) for i in range(48)]
+
+
 def test_embedding_join_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     groups = [rng.standard_normal(16) + 0.15 * rng.standard_normal((n, 16)) for n in (1, 2, 40, 600)]
