@@ -39,6 +39,29 @@ def test_toxicity_catches_expressions_and_leaves_odd_rows(spark):
     assert toxicity.score(docs.limit(0), unlearned).collect() == []
 
 
+def test_toxicity_counts_rare_expressions_of_a_large_corpus(spark, monkeypatch):
+    """Counts as millions of texts give them; the words and figures are made up for the test."""
+    fine, day, zounds, knave = toxicity.word_ids("fine day zounds knave").tolist()
+    counts = [(0, 10**7, 10**8), (-(1 << 63), 10**7, 10**8), (fine, 10**6, 10**7), (day, 10**6, 10**7)]
+    # 60 toxic texts are 0.000006 of all words.
+    counts += [(zounds, 60, 0), (knave, 90, 900), (fine << 32, 10**6, 10**7), ((fine << 32) + knave, 80, 0)]
+    counts = [(e - (1 << 64) if e >= 1 << 63 else e, t, o) for e, t, o in counts]
+    texts = ["fine day", "fine zounds", "fine zounds", "day knave", "fine knave", "fine knave zounds zounds", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+
+    def scores() -> list[float]:
+        model = toxicity._fitted(spark.createDataFrame(counts, toxicity.COUNTS))
+        model.slope = 1.0
+        return [r.toxicity for r in toxicity.score(docs, model).orderBy("doc_id").collect()]
+
+    found = scores()
+    assert found[1] == found[2] > 0.9 and found[4] > 0.7 and max(found[0], found[3]) < 0.6
+    assert found[5] > found[1] and found[6] == found[7] == 0.5
+    for share in (0.0, 1.0):  # all weights sent to the tasks, and all joined
+        monkeypatch.setattr(toxicity, "COMMON_SHARE", share)
+        assert np.allclose(scores(), found, rtol=1e-12)
+
+
 def plain_runs(words: list[str]) -> list[tuple[int, int, int]]:
     """Every stretch whose words equal those q before, for each q."""
     found = []
