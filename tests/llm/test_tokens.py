@@ -40,6 +40,17 @@ def test_word_by_word_equals_whole_text(name, spaces):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_are_cut_at_line_ends_and_put_together_from_known_parts():
+    encoder, whole = WordEncoder(tokenizer_path("byte_bpe_50k.json"), True), Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    encoder.encode("One two.\nThree two, two$$$")
+    assert {"One", " two", "\n", "Three", ".", ",", "$$$"} <= set(encoder.words)
+    assert " two.\nThree" not in encoder.words
+    rnd = random.Random(6)
+    for _ in range(5000):  # gaps of every length, also at both ends
+        text = "".join(rnd.choices([" ", "\n", "\t", "\xa0", "\x1c", "\0", "two", "É", "'s", ".", "%$", "7"], k=rnd.randint(0, 9)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_prefix_table_equals_library(spark):
     library = SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))
     model, words = worker_table(tokenizer_path("piece_bpe_32k.model"))
