@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 from tests.helpers import envelope, message, messages_df
-from tidemark.operators.decode import decode
+from tidemark.operators.decode import decode, with_canonical_json
 from tidemark.operators.routing import split_failures, with_typing_errors
 from tidemark.operators.state import current_table
 
@@ -100,3 +100,23 @@ def test_delete_then_late_update_stays_deleted(spark):
     again = envelope("payments", "c", after=dict(PAY, payment_status="PENDING"), source_ts=400)
     m2 = m.unionByName(messages_df(spark, [message("payments", 3, again)]))
     assert current_table(m2, "payments").first().is_deleted == 0
+
+
+def test_images_come_from_the_sorted_envelope(spark):
+    # Made-up envelopes: plain, image written as a string, repeated key, no image, a nested member of the same name.
+    rows = [
+        ('{"op":"u","before":{"b":1.50,"a":"x"},"after":{"d":[{"z":1,"y":2}],"c":null}}', '{"b":1.5,"a":"x"}', '{"d":[{"z":1,"y":2}],"c":null}'),
+        ('{"after":"{\\"b\\":1,\\"a\\":2}","before":null}', None, '{"b":1,"a":2}'),
+        ('{"op":"c","op":"c","after":{"b":1,"a":2}}', None, '{"b":1,"a":2}'),
+        ('{"op":"c"}', None, None),
+        ('{"after":{"before":"q","after":"r","a":1}}', None, '{"before":"q","after":"r","a":1}'),
+    ]
+    found = with_canonical_json(spark.createDataFrame(rows, "envelope_text string, before_text string, after_text string"))
+    assert [(r.before_json, r.after_json) for r in found.collect()] == [
+        ('{"a":"x","b":1.5}', '{"c":null,"d":[{"y":2,"z":1}]}'),
+        ("", '{"a":2,"b":1}'),
+        ("", '{"a":2,"b":1}'),
+        ("", ""),
+        ("", '{"a":1,"after":"r","before":"q"}'),
+    ]
+    assert [r.raw_json for r in found.collect()][2:4] == [rows[2][0], rows[3][0]]

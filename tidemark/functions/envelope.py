@@ -86,7 +86,12 @@ def canonical_json(text: Column) -> Column:
     Spark's variant parser sorts object keys when rendering.  Documents it
     rejects (such as duplicate keys) keep their original text.
     """
-    return F.coalesce(F.to_json(F.try_parse_json(text)), text, F.lit(""))
+    return F.coalesce(sorted_json(text), text, F.lit(""))
+
+
+def sorted_json(text: Column) -> Column:
+    """Key-sorted JSON text of a JSON document; NULL for what the variant parser rejects."""
+    return F.to_json(F.try_parse_json(text))
 
 
 def may_route_to(value: Column, topic: Column, tables: list[str]) -> Column:

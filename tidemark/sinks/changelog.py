@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.envelope import canonical_json, topic_suffix
+from tidemark.functions.envelope import topic_suffix
 from tidemark.functions.typing import all_typed_columns
-from tidemark.operators.decode import EVENT, FAIL, SKIP
+from tidemark.operators.decode import EVENT, FAIL, SKIP, with_canonical_json
 from tidemark.operators.routing import DECODE_STAGE, TYPING_STAGE
 from tidemark.operators.state import latest_state
 from tidemark.session import finished, path_exists
@@ -101,9 +101,7 @@ def record_rows(typed: DataFrame, clock, logs: tuple[str, ...] = tuple(LOG_COLUM
     ok = (F.col("outcome") == EVENT) & F.col("typing_error").isNull()
     failed = (F.col("outcome") == FAIL) | F.col("typing_error").isNotNull()
     own = {
-        "before_json": canonical_json(F.col("before_text")),
-        "after_json": canonical_json(F.col("after_text")),
-        "raw_json": canonical_json(F.col("envelope_text")),
+        **{c: F.col(c) for c in LOG_COLUMNS["raw_log"]},
         "error": F.coalesce("error", "typing_error"),
         "stage": F.when(failed, F.when(F.col("outcome") == FAIL, DECODE_STAGE).otherwise(TYPING_STAGE)),
         **{c: F.when(failed, F.col(c)) for c in ("timestamp", "key", "value")},
@@ -111,7 +109,7 @@ def record_rows(typed: DataFrame, clock, logs: tuple[str, ...] = tuple(LOG_COLUM
     }
     wanted = dict.fromkeys(c for log in logs for c in LOG_COLUMNS[log])
     is_event = F.col("outcome") == EVENT
-    return typed.select(
+    return with_canonical_json(typed).select(
         F.when(ok, F.col("source_table")).when(F.col("outcome") == SKIP, SKIPPED).otherwise(FAILED).alias("part"),
         F.lit(clock).cast("timestamp").alias("ingested_at"),
         F.when(is_event, F.col("source_table")).alias("source_table"),

@@ -140,10 +140,13 @@ def start_ingest(
     spark = messages.sparkSession
     if path_exists(spark, counts_path(root)) and not path_exists(spark, checkpoint):
         raise ValueError(f"{root} holds batches of another checkpoint; continue with that one or take a new root")
-    writer = (
-        messages.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: process_batch(df, bid, root))
-    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        # The JVM never compiles methods of more than 8000 bytes, which typing all tables in one would exceed.
+        batch.sparkSession.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+        process_batch(batch, batch_id, root)
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
